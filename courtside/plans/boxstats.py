@@ -80,3 +80,10 @@ GROUP BY player
     clean_boxscore=CLEAN_BOXSCORE_SQL,
     clean_players=CLEAN_PLAYERS_SQL,
 )
+
+TEAM_BOXSTATS_SQL = with_tables(
+    """
+SELECT * FROM player_boxstats WHERE team = (SELECT min(teamName) FROM boxscore)
+""",
+    player_boxstats=PLAYER_BOXSTATS_SQL,
+)
