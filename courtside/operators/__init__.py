@@ -9,6 +9,8 @@ from courtside.operators.joins import (
     hot_keys,
     left_join,
     measure,
+    semi_or_anti,
+    sized,
 )
 from courtside.operators.ranking import top_k, top_k_per_group
 
@@ -22,8 +24,10 @@ __all__ = [
     "hot_keys",
     "left_join",
     "measure",
+    "sized",
     "rename_columns",
     "select_columns",
+    "semi_or_anti",
     "top_k",
     "top_k_per_group",
 ]

@@ -91,7 +91,7 @@ def _salted_left_join(
     fact_salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets)))
     salted_fact = fact.withColumn(_SALT, F.coalesce(fact_salt, F.lit(0)).cast("int"))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.withColumn(_SALT, F.explode(copies))
+    salted_dim = dim.withColumn(_SALT, F.explode(copies)).hint("shuffle_merge")
     return salted_fact.join(salted_dim, [key, _SALT], "left").drop(_SALT)
 
 
@@ -108,8 +108,8 @@ def left_join(
 
     ``dim`` should be unique on ``on`` so that the fact row count is kept.
     Strategy: broadcast ``dim`` when it measures at most ``broadcast_limit``
-    bytes; otherwise a shuffle join in which hot keys of a single-column key
-    are salted over ``salt_buckets`` buckets.
+    bytes; otherwise a sort-merge join in which hot keys of a single-column
+    key are salted over ``salt_buckets`` buckets.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dim, broadcast_limit):
@@ -118,7 +118,9 @@ def left_join(
         hot = hot_keys(fact, keys[0], sample_fraction=sample_fraction, min_share=hot_share)
         if hot:
             return _salted_left_join(fact, dim, keys[0], hot, salt_buckets)
-    return fact.join(dim, keys, "left")
+    # Spark's own estimate could still choose a broadcast; the measured size
+    # said no, so ask for a shuffle join explicitly.
+    return fact.join(dim.hint("shuffle_merge"), keys, "left")
 
 
 def semi_or_anti(
@@ -130,6 +132,11 @@ def semi_or_anti(
 ) -> DataFrame:
     """Left semi or anti join, broadcasting ``right`` only when it measures small."""
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(right, broadcast_limit):
-        right = F.broadcast(right)
-    return left.join(right, keys, how)
+    return left.join(sized(right, broadcast_limit), keys, how)
+
+
+def sized(dim: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """``dim`` marked for broadcast if it measures small, else for a shuffle join."""
+    if fits_broadcast(dim, broadcast_limit):
+        return F.broadcast(dim)
+    return dim.hint("shuffle_merge")

@@ -18,11 +18,11 @@ from courtside.plans.sql_parts import sql_birth_date, sql_int, with_tables
 
 # Among namesakes the greatest (career_start, career_end, birth_date) wins,
 # compared in that order with NULL lower than any value.
-KEEP_ORDER = (
-    F.col("career_start").desc_nulls_last(),
-    F.col("career_end").desc_nulls_last(),
-    F.col("birth_date").desc_nulls_last(),
-)
+KEEP_ORDER = ("career_start", "career_end", "birth_date")
+
+
+def keep_order() -> list:
+    return [F.col(c).desc_nulls_last() for c in KEEP_ORDER]
 
 
 def readable_players(player_info: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def clean_players(player_info: DataFrame) -> DataFrame:
     player keeps the greatest career triple. Durations and ages are plain year
     differences.
     """
-    kept = dedupe_by_key(readable_players(player_info), ["player"], list(KEEP_ORDER))
+    kept = dedupe_by_key(readable_players(player_info), ["player"], keep_order())
     return kept.select(
         "player",
         "career_start",
@@ -69,7 +69,7 @@ def namesake_report(player_info: DataFrame) -> DataFrame:
     """Cleaned names standing for two or more distinct career triples.
 
     ``kept_*`` is the triple the dimension keeps: the maximum of the triple as
-    a struct, whose ordering puts NULL fields lowest, as ``KEEP_ORDER`` does.
+    a struct, whose ordering puts NULL fields lowest, as :func:`keep_order` does.
     """
     triples = readable_players(player_info).distinct()
     grouped = triples.groupBy("player").agg(

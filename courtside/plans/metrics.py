@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import age_band
-from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast
+from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, sized
 from courtside.operators.ranking import top_k, top_k_per_group
 from courtside.plans.boxstats import PLAYER_BOXSTATS_SQL
 from courtside.plans.schema import STAT_COLUMNS
@@ -53,9 +53,7 @@ def with_attributes(
 
     Both sides hold one row per player, so this join has no hot key.
     """
-    if fits_broadcast(players, broadcast_limit):
-        players = F.broadcast(players)
-    return summary.join(players, "player", "inner")
+    return summary.join(sized(players, broadcast_limit), "player", "inner")
 
 
 def points_per_game(summary: DataFrame) -> DataFrame:

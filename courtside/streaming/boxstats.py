@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast
+from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, sized
 from courtside.plans.dimension import clean_players
 from courtside.plans.fact import clean_boxscore
 from courtside.plans.schema import BOXSTATS_COLUMNS
@@ -51,9 +50,7 @@ def stream_boxstats_rows(
     A stream-static left join keeps every streamed row; the dimension is
     broadcast when it measures small enough.
     """
-    players = clean_players(player_info)
-    if fits_broadcast(players, broadcast_limit):
-        players = F.broadcast(players)
+    players = sized(clean_players(player_info), broadcast_limit)
     return clean_boxscore(stream).join(players, "player", "left").select(*BOXSTATS_COLUMNS)
 
 
