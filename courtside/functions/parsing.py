@@ -73,8 +73,10 @@ def to_int(c: ColumnOrName) -> Column:
     rounding.
     """
     text = _col(c).cast("string")
+    # Plain integer text, by far the most common, converts directly; only the
+    # rest pays for the pattern check and the exact decimal.
     exact = F.when(text.rlike(DECIMAL_TEXT_REGEX), text.try_cast("decimal(38,18)"))
-    return exact.try_cast("int")
+    return F.coalesce(text.try_cast("int"), exact.try_cast("int"))
 
 
 def clock_to_minutes(c: ColumnOrName) -> Column:

@@ -29,19 +29,21 @@ def partitioned_sorted_sink(
     """Write ``df`` as one folder per ``partition_by`` value, each file sorted by
     ``sort_by`` descending.
 
-    Rows are range-partitioned on (partition column, sort column descending),
-    so a team holding a large share of the rows is split by points across
-    several tasks instead of landing in one. Each task sorts its rows by the
-    same two keys, which also satisfies the writer's own ordering on the
-    partition column, so no second sort is added. ``mode`` 'error' refuses an
-    existing target; 'overwrite' replaces it wholly.
+    Rows are rebalanced on the partition column: one shuffle groups each
+    team's rows, and adaptive execution splits a team holding a large share of
+    the rows over several tasks and merges small teams, from the measured
+    shuffle sizes, with no sampling pass over the input. Each task sorts its
+    rows by (partition column, sort column descending), which also satisfies
+    the writer's own ordering on the partition column, so no second sort is
+    added. ``mode`` 'error' refuses an existing target; 'overwrite' replaces
+    it wholly.
     """
     keys = [F.col(partition_by), F.col(sort_by).desc()]
     if num_partitions is None:
-        ordered = df.repartitionByRange(*keys)
+        grouped = df.hint("rebalance", partition_by)
     else:
-        ordered = df.repartitionByRange(num_partitions, *keys)
-    writer = ordered.sortWithinPartitions(*keys).write.mode(mode).partitionBy(partition_by)
+        grouped = df.hint("rebalance", num_partitions, partition_by)
+    writer = grouped.sortWithinPartitions(*keys).write.mode(mode).partitionBy(partition_by)
     if compression:
         writer = writer.option("compression", compression)
     writer.parquet(path)

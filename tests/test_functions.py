@@ -132,4 +132,5 @@ def test_age_band_rounds_down_including_negatives(spark):
 
 def test_functions_stay_jvm_side(spark):
     df = one_column(spark, ["35:30"]).select(clock_to_minutes("v"), to_int(F.lit("3")))
-    assert "Python" not in plan_text(df)
+    plan = plan_text(df)
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
