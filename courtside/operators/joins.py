@@ -70,18 +70,18 @@ def hot_keys(
 ) -> list:
     """Keys holding at least ``min_share`` of a sample of ``df``'s rows.
 
-    At most ``1 / min_share`` keys can pass the threshold, so the returned list
-    has a proven bound whatever the data size. Only the key column is read.
+    Each returned key holds at least ``min_share`` of the sampled rows, so at
+    most ``1 / min_share`` keys can pass: the list has a proven bound whatever
+    the data size. Only the key column is read. The list only steers salting;
+    keys not in it are still joined exactly.
     """
     sample = df.select(F.col(key).alias("k")).sample(fraction=sample_fraction, seed=seed)
     total = sample.count()
     if total == 0:
         return []
     threshold = max(1, math.ceil(min_share * total))
-    bound = int(1 / min_share) + 1
     counts = sample.where(F.col("k").isNotNull()).groupBy("k").count()
-    rows = counts.where(F.col("count") >= threshold).limit(bound).collect()
-    return [r["k"] for r in rows]
+    return [r["k"] for r in counts.where(F.col("count") >= threshold).collect()]
 
 
 def _salted_left_join(
