@@ -87,7 +87,7 @@ def monthly_refresh(
     src_root: str,
     lake_root: str,
     serving_path: str,
-    schemas: Mapping[str, T.StructType] | None = None,
+    schemas: Mapping[str, T.StructType | str] | None = None,
 ) -> DataFrame:
     """Land the six raw CSV files, rebuild the serving table and republish it.
 

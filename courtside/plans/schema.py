@@ -82,3 +82,21 @@ BOXSTATS_SCHEMA = T.StructType(
     + [f for f in FACT_SCHEMA.fields if f.name != "player"]
     + list(PLAYER_SCHEMA.fields[1:])
 )
+
+
+# Declared layouts of the four tables landed with types. Passing them to the
+# landing job skips schema inference, which costs a full extra read of each
+# file; the header names are still checked against them.
+TYPED_TABLE_DDL = {
+    "games": (
+        "game_id BIGINT, seasonStartYear BIGINT, awayTeam STRING, pointsAway BIGINT, "
+        "homeTeam STRING, pointsHome BIGINT, attendance BIGINT, notes STRING, startET STRING, "
+        "datetime TIMESTAMP, isRegular BIGINT"
+    ),
+    "coaches": "game_id BIGINT, teamName STRING, coachName STRING, coachType STRING",
+    "play_data": (
+        "game_id BIGINT, period BIGINT, clock STRING, team STRING, playerName STRING, "
+        "eventType STRING, description STRING, awayScore BIGINT, homeScore BIGINT"
+    ),
+    "salaries": "playerName STRING, seasonStartYear BIGINT, salary STRING, inflationAdjSalary STRING",
+}

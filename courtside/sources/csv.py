@@ -11,15 +11,16 @@ CSV_SUFFIX = ".csv"
 def csv_scan(
     spark: SparkSession,
     path: str,
-    schema: T.StructType | None = None,
+    schema: T.StructType | str | None = None,
     infer: bool = True,
 ) -> DataFrame:
     """Read header CSV: '"' quotes fields, '""' is a quote inside one.
 
     A blank field is NULL. A row with the wrong number of fields fails the read
-    (FAILFAST). Without ``schema`` and with ``infer`` off every column is text;
-    with ``infer`` on, Spark reads the data once more to pick types. Records
-    stay one per line, so large files split across tasks.
+    (FAILFAST). ``schema`` may be a ``StructType`` or a DDL string; its names
+    are checked against the header. Without ``schema`` and with ``infer`` off
+    every column is text; with ``infer`` on, Spark reads the data once more to
+    pick types. Records stay one per line, so large files split across tasks.
     """
     reader = (
         spark.read.option("header", True)
@@ -44,7 +45,7 @@ def csv_to_parquet(
     spark: SparkSession,
     src: str,
     dst: str | None = None,
-    schema: T.StructType | None = None,
+    schema: T.StructType | str | None = None,
     infer: bool = True,
     mode: str = "overwrite",
     compression: str | None = None,

@@ -34,7 +34,7 @@ def ingest_tables(
     lake_root: str,
     sources: Sequence[str] | None = None,
     text_tables: Sequence[str] = TEXT_TABLES,
-    schemas: Mapping[str, T.StructType] | None = None,
+    schemas: Mapping[str, T.StructType | str] | None = None,
     compression: str | None = None,
 ) -> DataFrame:
     """Land raw CSV files as lake tables, replacing the previous load of each.
@@ -43,8 +43,9 @@ def ingest_tables(
     monthly load). Every name must end in ``.csv``, and every file must exist,
     before anything is written. Tables in ``text_tables`` land with all columns
     as text; the others with types inferred from the text, unless ``schemas``
-    names their columns and types (which saves inference's extra pass over the
-    data). Each file is read and written by the executors, split across tasks.
+    names their columns and types (``TYPED_TABLE_DDL`` holds the known
+    layouts), which saves inference's extra pass over the data. Each file is
+    read and written by the executors, split across tasks.
 
     Returns one row per landed table: ``table``, ``rows`` (counted from the
     landed Parquet footers) and ``columns``.

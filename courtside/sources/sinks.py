@@ -32,17 +32,24 @@ def partitioned_sorted_sink(
     Rows are rebalanced on the partition column: one shuffle groups each
     team's rows, and adaptive execution splits a team holding a large share of
     the rows over several tasks and merges small teams, from the measured
-    shuffle sizes, with no sampling pass over the input. Each task sorts its
+    shuffle sizes, with no sampling pass over the input. Without adaptive
+    execution the rows are range-partitioned on (partition column, sort column
+    descending) instead, which splits a large team by points at the cost of a
+    sampling pass. Each task sorts its
     rows by (partition column, sort column descending), which also satisfies
     the writer's own ordering on the partition column, so no second sort is
     added. ``mode`` 'error' refuses an existing target; 'overwrite' replaces
     it wholly.
     """
     keys = [F.col(partition_by), F.col(sort_by).desc()]
-    if num_partitions is None:
-        grouped = df.hint("rebalance", partition_by)
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    if adaptive:
+        hint_args = [num_partitions, partition_by] if num_partitions else [partition_by]
+        grouped = df.hint("rebalance", *hint_args)
+    elif num_partitions:
+        grouped = df.repartitionByRange(num_partitions, *keys)
     else:
-        grouped = df.hint("rebalance", num_partitions, partition_by)
+        grouped = df.repartitionByRange(*keys)
     writer = grouped.sortWithinPartitions(*keys).write.mode(mode).partitionBy(partition_by)
     if compression:
         writer = writer.option("compression", compression)

@@ -178,3 +178,41 @@ def test_monthly_refresh_missing_input_leaves_serving_copy(spark, tmp_path):
     with pytest.raises(AnalysisException):
         publish.monthly_refresh(spark, src, lake, serving)
     assert normalised(read_published(spark, serving).collect()) == first
+
+
+def test_declared_layouts_skip_inference_and_keep_types(spark, tmp_path):
+    from courtside.plans.schema import TYPED_TABLE_DDL
+
+    src = tmp_path / "raw"
+    src.mkdir()
+    (src / "coaches.csv").write_text(RAW["coaches.csv"])
+    lake = str(tmp_path / "lake")
+    summary = ingest_tables(spark, str(src), lake, ["coaches.csv"], schemas=TYPED_TABLE_DDL).collect()
+    assert [(r.table, r.rows, r.columns) for r in summary] == [("coaches", 1, 4)]
+    assert dict(spark.read.parquet(f"{lake}/coaches.parquet").dtypes)["game_id"] == "bigint"
+
+
+def test_csv_to_parquet_names_and_round_trip(spark, tmp_path):
+    from courtside.sources.csv import csv_to_parquet
+
+    src = tmp_path / "games.csv"
+    src.write_text(RAW["games.csv"])
+    target = csv_to_parquet(spark, str(src))
+    assert target == str(tmp_path / "games.parquet")
+    assert spark.read.parquet(target).count() == 2
+    with pytest.raises(ValueError):
+        csv_to_parquet(spark, str(tmp_path / "games.txt"))
+
+
+def test_publish_without_adaptive_execution_still_sorts(spark, stats, tmp_path):
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        target = str(tmp_path / "serving")
+        publish.publish_boxstats(stats, target)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    for path in part_files(target):
+        points = [p for p in pq.read_table(path, columns=["PTS"]).column("PTS").to_pylist() if p is not None]
+        assert points == sorted(points, reverse=True), path
+    assert normalised(read_published(spark, target).collect()) == normalised(stats.collect())
