@@ -8,6 +8,7 @@ from courtside.functions.parsing import (
     clock_to_minutes,
     is_blank,
     parse_birth_date,
+    parse_date,
     strip_marker,
     to_int,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "clock_to_minutes",
     "is_blank",
     "parse_birth_date",
+    "parse_date",
     "strip_marker",
     "to_int",
 ]

@@ -53,15 +53,24 @@ def strip_marker(c: ColumnOrName, marker: str = "*") -> Column:
     return F.replace(_col(c), F.lit(marker), F.lit(""))
 
 
+def parse_date(c: ColumnOrName, pattern: str = BIRTH_DATE_FORMAT) -> Column:
+    """Text read as a date with a datetime ``pattern``; NULL when it does not read.
+
+    The parser is strict: impossible calendar dates such as February 30 give
+    NULL, and no error is raised under ANSI mode.
+    """
+    return F.try_to_date(_col(c), pattern)
+
+
 def parse_birth_date(c: ColumnOrName) -> Column:
     """Read ``'March 4, 1971'`` as a date; anything else is NULL.
 
     Spark's month-name parser ignores case, so the exact shape is checked with
-    a regular expression first. The strict parser then rejects impossible
-    calendar dates such as February 30.
+    a regular expression first; :func:`parse_date` then rejects impossible
+    calendar dates.
     """
     text = _col(c)
-    return F.when(text.rlike(BIRTH_DATE_REGEX), F.try_to_date(text, BIRTH_DATE_FORMAT))
+    return F.when(text.rlike(BIRTH_DATE_REGEX), parse_date(text, BIRTH_DATE_FORMAT))
 
 
 def to_int(c: ColumnOrName) -> Column:

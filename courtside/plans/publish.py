@@ -11,6 +11,7 @@ previous month's copy untouched.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -58,6 +59,24 @@ def publish_boxstats_by_team(
     return read_published(spark, target)
 
 
+@dataclass(frozen=True)
+class WarehouseTarget:
+    """A warehouse table to load the serving rows into over JDBC."""
+
+    host: str
+    database: str
+    user: str
+    password: str = field(repr=False)
+    table: str = "player_boxstats"
+    create_options: str = WAREHOUSE_TABLE_OPTIONS
+
+
+def load_to_warehouse(stats: DataFrame, target: WarehouseTarget, mode: str = "error") -> None:
+    """Create the target table from ``stats``' schema plus its options, and insert every row."""
+    url, props = warehouse_connection(target.host, target.database, target.user, target.password)
+    jdbc_sink(stats, url, target.table, props, create_options=target.create_options, mode=mode)
+
+
 def load_boxstats_warehouse(
     spark: SparkSession,
     host: str,
@@ -74,24 +93,27 @@ def load_boxstats_warehouse(
     appended unchanged; an existing table fails the load before any insert.
     Returns the table read back.
     """
+    target = WarehouseTarget(host, database, user, password, table, create_options)
     stats = player_boxstats(
         parquet_scan(spark, lake_root, "boxscore"), parquet_scan(spark, lake_root, "player_info")
     )
+    load_to_warehouse(stats, target, mode="error")
     url, props = warehouse_connection(host, database, user, password)
-    jdbc_sink(stats, url, table, props, create_options=create_options, mode="error")
     return read_jdbc(spark, url, table, props, BOXSTATS_COLUMNS)
 
 
-def monthly_refresh(
+def run_pipeline(
     spark: SparkSession,
     src_root: str,
     lake_root: str,
-    serving_path: str,
+    sink: str | WarehouseTarget,
+    mode: str = "error",
     schemas: Mapping[str, T.StructType | str] | None = None,
-) -> DataFrame:
-    """Land the six raw CSV files, rebuild the serving table and republish it.
+) -> None:
+    """Land the six raw CSV files, rebuild the serving table and write it to ``sink``.
 
-    Returns the serving folder read back.
+    ``sink`` is a folder (published partitioned by team, sorted by points) or a
+    :class:`WarehouseTarget`. Inputs are checked before anything is written.
     """
     names = [t + CSV_SUFFIX for t in LAKE_TABLES]
     require_inputs(spark, [f"{src_root.rstrip('/')}/{n}" for n in names])
@@ -99,5 +121,22 @@ def monthly_refresh(
     stats = player_boxstats(
         parquet_scan(spark, lake_root, "boxscore"), parquet_scan(spark, lake_root, "player_info")
     )
-    publish_boxstats(stats, serving_path, mode="overwrite")
+    if isinstance(sink, WarehouseTarget):
+        load_to_warehouse(stats, sink, mode=mode)
+    else:
+        publish_boxstats(stats, sink, mode=mode)
+
+
+def monthly_refresh(
+    spark: SparkSession,
+    src_root: str,
+    lake_root: str,
+    serving_path: str,
+    schemas: Mapping[str, T.StructType | str] | None = None,
+) -> DataFrame:
+    """The monthly run: the whole pipeline into the serving folder, replacing last month's copy.
+
+    Returns the serving folder read back.
+    """
+    run_pipeline(spark, src_root, lake_root, serving_path, mode="overwrite", schemas=schemas)
     return read_published(spark, serving_path)

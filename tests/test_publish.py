@@ -216,3 +216,24 @@ def test_publish_without_adaptive_execution_still_sorts(spark, stats, tmp_path):
         points = [p for p in pq.read_table(path, columns=["PTS"]).column("PTS").to_pylist() if p is not None]
         assert points == sorted(points, reverse=True), path
     assert normalised(read_published(spark, target).collect()) == normalised(stats.collect())
+
+
+def test_run_pipeline_refuses_to_overwrite_in_error_mode(spark, tmp_path):
+    src = write_raw(tmp_path / "raw")
+    lake, serving = str(tmp_path / "lake"), str(tmp_path / "serving")
+    publish.run_pipeline(spark, src, lake, serving)
+    with pytest.raises(AnalysisException):
+        publish.run_pipeline(spark, src, lake, serving)
+    assert read_published(spark, serving).count() == 4
+
+
+def test_warehouse_connection_keeps_the_password_out_of_sight():
+    from courtside.sources.sinks import warehouse_connection
+
+    # Made-up connection details for this test.
+    url, props = warehouse_connection("wh.example", "nba", "loader", "s3cret")
+    assert url == "jdbc:clickhouse://wh.example:8123/nba"
+    assert "s3cret" not in url and props["password"] == "s3cret"
+    target = publish.WarehouseTarget("wh.example", "nba", "loader", "s3cret")
+    assert "s3cret" not in repr(target)
+    assert target.create_options == "ENGINE = MergeTree() PARTITION BY team ORDER BY PTS DESC"
