@@ -102,3 +102,19 @@ def test_metric_streams_count_each_row_and_player_once(spark, tables, tmp_path):
         metrics.with_attributes(summary, dimension.clean_players(info))
     )
     assert normalised(spark.read.parquet(dur_out).collect()) == normalised(expected.collect())
+
+
+def test_ingest_stream_stops_on_a_ragged_row(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    header = ",".join(
+        ["game_id", "teamName", "playerName", "MP", "FG", "FGA", "FG3", "FG3A", "FT", "FTA",
+         "ORB", "DRB", "TRB", "AST", "STL", "BLK", "TOV", "PF", "PTS", "PlusMinus"]
+    )
+    # Made-up rows for this test; the second data row lacks fields.
+    good = "1,Red Foxes,Ada Stone,35:30,8,15,1,1,3,4,1,2,3,4,1,0,2,3,20,+6"
+    (src / "drop-1.csv").write_text(f"{header}\n{good}\n1,Red Foxes,Ben Okafor,10:00\n")
+    query = stream_ingest_boxscore(spark, str(src), str(tmp_path / "lake"), str(tmp_path / "ckpt"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_until_caught_up(query)
+    assert not list((tmp_path / "lake").glob("*.parquet"))
