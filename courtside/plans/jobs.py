@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.plans import approx, boxstats, dimension, fact, metrics
+from courtside.plans import approx, boxstats, dimension, fact, metrics, seasons
 from courtside.sources.lake import parquet_scan
 
 
@@ -165,3 +165,14 @@ def approx_team_distinct_players(spark: SparkSession, lake_root: str) -> DataFra
 def player_points_median(spark: SparkSession, lake_root: str) -> DataFrame:
     """Approximate median points per player."""
     return approx.player_points_median(_facts(spark, lake_root))
+
+
+def season_points_per_game(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Points per game per player and season."""
+    games = parquet_scan(spark, lake_root, "games")
+    return seasons.season_points_per_game(_facts(spark, lake_root), games)
+
+
+def team_season_records(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Wins and losses per team and season."""
+    return seasons.team_season_records(parquet_scan(spark, lake_root, "games"))

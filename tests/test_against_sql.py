@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from courtside.plans import boxstats, dimension, fact, jobs, metrics
+from courtside.plans import boxstats, dimension, fact, jobs, metrics, seasons
 from tests.conftest import duck_over, normalised
 
 CASES = {
@@ -29,6 +29,8 @@ CASES = {
     "team_player_averages": metrics.TEAM_PLAYER_AVERAGES_SQL,
     "team_three_point_accuracy": metrics.TEAM_THREE_POINT_ACCURACY_SQL,
     "top_games_per_team": metrics.TOP_GAMES_PER_TEAM_SQL,
+    "season_points_per_game": seasons.SEASON_POINTS_PER_GAME_SQL,
+    "team_season_records": seasons.TEAM_SEASON_RECORDS_SQL,
 }
 
 
