@@ -36,9 +36,9 @@ BIRTH_DATE_FORMAT = "MMMM d, yyyy"
 # Plain decimal notation with an optional sign; surrounding spaces allowed.
 DECIMAL_TEXT_REGEX = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
-# Minutes played are written "minutes:seconds"; \z is the very end of the text.
-LEADING_NUMBER_REGEX = "^([0-9]+):"
-TRAILING_NUMBER_REGEX = r":([0-9]+)\z"
+# Minutes played are written "minutes:seconds": digits, a colon, and at the
+# very end (\z) a colon and digits, with anything between ("1:02:30").
+CLOCK_REGEX = r"^[0-9]+:(.*:)?[0-9]+\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -96,9 +96,10 @@ def clock_to_minutes(c: ColumnOrName) -> Column:
     seconds are not range-checked.
     """
     text = _col(c)
-    minutes = F.regexp_extract(text, LEADING_NUMBER_REGEX, 1).try_cast("double")
-    seconds = F.regexp_extract(text, TRAILING_NUMBER_REGEX, 1).try_cast("double")
-    return minutes + seconds / F.lit(60.0)
+    # One pattern check; the two numbers are then cut out without regexes.
+    minutes = F.substring_index(text, ":", 1).try_cast("double")
+    seconds = F.substring_index(text, ":", -1).try_cast("double")
+    return F.when(text.rlike(CLOCK_REGEX), minutes + seconds / F.lit(60.0))
 
 
 def is_blank(c: ColumnOrName) -> Column:
