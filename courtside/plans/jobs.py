@@ -176,3 +176,15 @@ def season_points_per_game(spark: SparkSession, lake_root: str) -> DataFrame:
 def team_season_records(spark: SparkSession, lake_root: str) -> DataFrame:
     """Wins and losses per team and season."""
     return seasons.team_season_records(parquet_scan(spark, lake_root, "games"))
+
+
+def regular_season_split(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Points per game per player and season, regular season and playoffs apart."""
+    games = parquet_scan(spark, lake_root, "games")
+    return seasons.season_points_per_game(_facts(spark, lake_root), games, split_regular=True)
+
+
+def coach_team_records(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Wins and losses per coach and team."""
+    coaches = parquet_scan(spark, lake_root, "coaches")
+    return seasons.coach_team_records(coaches, parquet_scan(spark, lake_root, "games"))

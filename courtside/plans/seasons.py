@@ -1,4 +1,4 @@
-"""Season views: player scoring per season and team records, from the games table."""
+"""Season views from the games table: player scoring per season, team and coach records."""
 
 from __future__ import annotations
 
@@ -19,13 +19,18 @@ def game_seasons(games: DataFrame) -> DataFrame:
     return games.select(
         F.col("game_id").try_cast("int").alias("game_id"),
         F.col("seasonStartYear").try_cast("bigint").alias("season"),
+        F.col("isRegular").try_cast("bigint").alias("regular"),
     )
 
 
 def season_points_per_game(
-    facts: DataFrame, games: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
+    facts: DataFrame,
+    games: DataFrame,
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    split_regular: bool = False,
 ) -> DataFrame:
-    """Points per game per player and season.
+    """Points per game per player and season (and per regular season or
+    playoffs with ``split_regular``).
 
     Fact rows are tied to their game's season; rows whose game is unknown have
     no season and are left out. Games play the dimension's part, so the join
@@ -34,12 +39,10 @@ def season_points_per_game(
     scored = facts.select("game_id", "player", "PTS")
     with_season = left_join(scored, game_seasons(games), "game_id", broadcast_limit=broadcast_limit)
     known = with_season.where(F.col("season").isNotNull())
-    totals = known.groupBy("player", "season").agg(
-        F.count("PTS").alias("games"), F.sum("PTS").alias("points")
-    )
+    keys = ["player", "season", "regular"] if split_regular else ["player", "season"]
+    totals = known.groupBy(*keys).agg(F.count("PTS").alias("games"), F.sum("PTS").alias("points"))
     return totals.select(
-        "player",
-        "season",
+        *keys,
         "games",
         "points",
         F.try_divide(F.col("points").cast("double"), F.col("games").cast("double")).alias("avg_points"),
@@ -77,6 +80,33 @@ def team_season_records(games: DataFrame) -> DataFrame:
     return records.withColumn("win_share", F.col("wins") / F.col("games"))
 
 
+def coach_team_records(
+    coaches: DataFrame, games: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
+) -> DataFrame:
+    """Games, wins, losses and win share per coach and team, over games with a final score.
+
+    A coach listed for a team-game is credited with its result; when a head
+    and an interim coach are both listed, both are. Repeated listings count
+    once. Games are the dimension of this join, broadcast only when measured
+    small.
+    """
+    listings = coaches.select("game_id", "teamName", "coachName").dropDuplicates()
+    finals = games.where(F.col("pointsHome").isNotNull() & F.col("pointsAway").isNotNull()).select(
+        "game_id", "homeTeam", "awayTeam", "pointsHome", "pointsAway"
+    )
+    joined = left_join(listings, finals, "game_id", broadcast_limit=broadcast_limit)
+    team = F.col("teamName")
+    home_margin = F.col("pointsHome") - F.col("pointsAway")
+    margin = F.when(team == F.col("homeTeam"), home_margin).when(team == F.col("awayTeam"), -home_margin)
+    decided = joined.withColumn("margin", margin).where(F.col("margin").isNotNull())
+    records = decided.groupBy(F.col("coachName").alias("coach"), team.alias("team")).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count(F.when(F.col("margin") > 0, 1)).alias("wins"),
+        F.count(F.when(F.col("margin") < 0, 1)).alias("losses"),
+    )
+    return records.withColumn("win_share", F.col("wins") / F.col("games"))
+
+
 SEASON_POINTS_PER_GAME_SQL = with_tables(
     """
 SELECT f.player, CAST(g.seasonStartYear AS BIGINT) AS season, count(f.PTS) AS games,
@@ -103,3 +133,31 @@ FROM (
 )
 GROUP BY season, team
 """
+
+REGULAR_SEASON_SPLIT_SQL = with_tables(
+    """
+SELECT f.player, CAST(g.seasonStartYear AS BIGINT) AS season, CAST(g.isRegular AS BIGINT) AS regular,
+       count(f.PTS) AS games, CAST(sum(f.PTS) AS BIGINT) AS points,
+       CAST(sum(f.PTS) AS DOUBLE) / NULLIF(count(f.PTS), 0) AS avg_points
+FROM clean_boxscore f JOIN games g ON f.game_id = g.game_id
+WHERE g.seasonStartYear IS NOT NULL
+GROUP BY f.player, g.seasonStartYear, g.isRegular
+""",
+    clean_boxscore=CLEAN_BOXSCORE_SQL,
+)
+
+COACH_TEAM_RECORDS_SQL = """
+SELECT coach, team, count(*) AS games,
+       count(*) FILTER (WHERE margin > 0) AS wins, count(*) FILTER (WHERE margin < 0) AS losses,
+       count(*) FILTER (WHERE margin > 0) / count(*) AS win_share
+FROM (
+  SELECT c.coachName AS coach, c.teamName AS team,
+         CASE WHEN c.teamName = g.homeTeam THEN g.pointsHome - g.pointsAway
+              WHEN c.teamName = g.awayTeam THEN g.pointsAway - g.pointsHome END AS margin
+  FROM (SELECT DISTINCT game_id, teamName, coachName FROM coaches) c
+  JOIN games g ON c.game_id = g.game_id
+  WHERE g.pointsHome IS NOT NULL AND g.pointsAway IS NOT NULL
+)
+WHERE margin IS NOT NULL
+GROUP BY coach, team
+"""

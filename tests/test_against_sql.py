@@ -31,6 +31,8 @@ CASES = {
     "top_games_per_team": metrics.TOP_GAMES_PER_TEAM_SQL,
     "season_points_per_game": seasons.SEASON_POINTS_PER_GAME_SQL,
     "team_season_records": seasons.TEAM_SEASON_RECORDS_SQL,
+    "regular_season_split": seasons.REGULAR_SEASON_SPLIT_SQL,
+    "coach_team_records": seasons.COACH_TEAM_RECORDS_SQL,
 }
 
 

@@ -26,6 +26,7 @@ def results(df, expr):
 
 
 def test_strip_marker_removes_every_star_and_nothing_else(spark):
+    # Made-up names for this test.
     df = one_column(spark, ["Ada Stone*", "*Ben* ", "Cy", None, "Deé*"])
     assert results(df, strip_marker("v")) == ["Ada Stone", "Ben ", "Cy", None, "Deé"]
 
