@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from courtside.operators.joins import sized
 from courtside.plans import metrics
 from courtside.plans.dimension import clean_players
 from courtside.plans.fact import clean_boxscore
@@ -71,10 +72,11 @@ def stream_career_duration_distribution(
     A player is one state row however many batches mention them, so they count
     once.
     """
-    players = clean_players(player_info)
+    # Measured once when the stream starts, not in every micro-batch.
+    players = sized(clean_players(player_info))
 
     def finish(totals: DataFrame) -> DataFrame:
-        seen = totals.select("player")
-        return metrics.career_duration_distribution(metrics.with_attributes(seen, players))
+        seen = totals.select("player").join(players, "player", "inner")
+        return metrics.career_duration_distribution(seen)
 
     return stream_player_metric(stream, finish, out_dir, checkpoint, available_now)
