@@ -51,6 +51,9 @@ def partitioned_sorted_sink(
     else:
         grouped = df.repartitionByRange(*keys)
     writer = grouped.sortWithinPartitions(*keys).write.mode(mode).partitionBy(partition_by)
+    # 'overwrite' must replace the whole copy, even where the session is set
+    # to overwrite only the partitions being written.
+    writer = writer.option("partitionOverwriteMode", "static")
     if compression:
         writer = writer.option("compression", compression)
     writer.parquet(path)

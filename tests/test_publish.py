@@ -237,3 +237,16 @@ def test_warehouse_connection_keeps_the_password_out_of_sight():
     target = publish.WarehouseTarget("wh.example", "nba", "loader", "s3cret")
     assert "s3cret" not in repr(target)
     assert target.create_options == "ENGINE = MergeTree() PARTITION BY team ORDER BY PTS DESC"
+
+
+def test_overwrite_replaces_every_team_even_with_dynamic_overwrite_set(spark, stats, tmp_path):
+    target = str(tmp_path / "serving")
+    publish.publish_boxstats(stats, target)
+    one_team = stats.where(F.col("team") == stats.agg(F.min("team")).first()[0])
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        publish.publish_boxstats(one_team, target, mode="overwrite")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    assert normalised(read_published(spark, target).collect()) == normalised(one_team.collect())
