@@ -107,3 +107,30 @@ def test_metrics_over_serving_rows_equal_metrics_over_facts(spark, tables):
             metrics.with_attributes(metrics.player_summary(fact.clean_boxscore(box)), dimension.clean_players(info))
         ).collect()
     )
+
+
+def test_a_name_with_a_third_of_the_rows_spreads_over_many_tasks(spark):
+    # Made-up rows: 'Team Totals' holds a third of the fact rows.
+    hot = [("Team Totals", i) for i in range(6000)]
+    rest = [(f"player {i % 400}", i) for i in range(12000)]
+    facts = spark.createDataFrame(hot + rest, "player string, v int")
+    dim = spark.createDataFrame(
+        [("Team Totals", -1)] + [(f"player {i}", i) for i in range(400)], "player string, attr int"
+    )
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = left_join(facts, dim, "player", broadcast_limit=0, sample_fraction=0.2)
+        spread = (
+            joined.where(F.col("player") == "Team Totals")
+            .groupBy(F.spark_partition_id().alias("task"))
+            .count()
+            .collect()
+        )
+        assert joined.count() == 18000
+        assert joined.where(F.col("attr").isNull()).count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(spread) >= min(tasks, 4)
+    assert max(r["count"] for r in spread) < 6000 / 2
