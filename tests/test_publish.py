@@ -250,3 +250,26 @@ def test_overwrite_replaces_every_team_even_with_dynamic_overwrite_set(spark, st
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     assert normalised(read_published(spark, target).collect()) == normalised(one_team.collect())
+
+
+def test_a_team_with_a_third_of_the_rows_is_written_by_several_tasks(spark, tmp_path):
+    # Made-up rows: one team holds a third of them.
+    rows = [("Big Team", f"p{i % 50}", i % 40) for i in range(20000)]
+    rows += [(f"Team {i % 20}", f"q{i % 90}", i % 35) for i in range(40000)]
+    df = spark.createDataFrame(rows, "team string, player string, PTS int")
+    keys = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.enabled")
+    previous = [spark.conf.get(k) for k in keys]
+    spark.conf.set(keys[0], "64k")
+    spark.conf.set(keys[1], "false")
+    try:
+        target = str(tmp_path / "serving")
+        publish.publish_boxstats(df, target)
+    finally:
+        for k, v in zip(keys, previous):
+            spark.conf.set(k, v)
+    big = glob.glob(os.path.join(target, "team=Big Team", "*.parquet"))
+    assert len(big) > 1
+    for path in big:
+        points = pq.read_table(path, columns=["PTS"]).column("PTS").to_pylist()
+        assert points == sorted(points, reverse=True)
+    assert spark.read.parquet(target).count() == 60000
