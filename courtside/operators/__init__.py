@@ -9,6 +9,7 @@ from courtside.operators.joins import (
     hot_keys,
     left_join,
     measure,
+    salted_left_join,
     semi_or_anti,
     sized,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "hot_keys",
     "left_join",
     "measure",
+    "salted_left_join",
     "sized",
     "rename_columns",
     "select_columns",

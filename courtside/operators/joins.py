@@ -84,9 +84,14 @@ def hot_keys(
     return [r["k"] for r in counts.where(F.col("count") >= threshold).collect()]
 
 
-def _salted_left_join(
-    fact: DataFrame, dim: DataFrame, key: str, hot: Sequence, buckets: int
+def salted_left_join(
+    fact: DataFrame, dim: DataFrame, key: str, hot: Sequence, buckets: int = 32
 ) -> DataFrame:
+    """Left join on ``key`` with the ``hot`` keys' fact rows spread over ``buckets`` salts.
+
+    Works on streaming fact rows too: the salt comes from a hash of each row,
+    and the dimension rows of hot keys are copied into every bucket.
+    """
     is_hot = F.col(key).isin(list(hot))
     fact_salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets)))
     salted_fact = fact.withColumn(_SALT, F.coalesce(fact_salt, F.lit(0)).cast("int"))
@@ -117,7 +122,7 @@ def left_join(
     if len(keys) == 1:
         hot = hot_keys(fact, keys[0], sample_fraction=sample_fraction, min_share=hot_share)
         if hot:
-            return _salted_left_join(fact, dim, keys[0], hot, salt_buckets)
+            return salted_left_join(fact, dim, keys[0], hot, salt_buckets)
     # Spark's own estimate could still choose a broadcast; the measured size
     # said no, so ask for a shuffle join explicitly.
     return fact.join(dim.hint("shuffle_merge"), keys, "left")

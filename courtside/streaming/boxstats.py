@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, sized
+from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast, salted_left_join
 from courtside.plans.dimension import clean_players
 from courtside.plans.fact import clean_boxscore
 from courtside.plans.schema import BOXSTATS_COLUMNS
@@ -43,15 +46,27 @@ def stream_clean_boxscore(
 
 
 def stream_boxstats_rows(
-    stream: DataFrame, player_info: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
+    stream: DataFrame,
+    player_info: DataFrame,
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    hot_names: Sequence[str] = (),
 ) -> DataFrame:
     """Streamed fact rows joined to the player dimension built once from ``player_info``.
 
-    A stream-static left join keeps every streamed row; the dimension is
-    broadcast when it measures small enough.
+    A stream-static left join keeps every streamed row. The dimension is
+    broadcast when it measures small enough; otherwise the join shuffles, and
+    names known to be hot (``hot_names``, for example found with
+    :func:`courtside.operators.hot_keys` on the landed fact table) are salted.
     """
-    players = sized(clean_players(player_info), broadcast_limit)
-    return clean_boxscore(stream).join(players, "player", "left").select(*BOXSTATS_COLUMNS)
+    facts = clean_boxscore(stream)
+    players = clean_players(player_info)
+    if fits_broadcast(players, broadcast_limit):
+        joined = facts.join(F.broadcast(players), "player", "left")
+    elif hot_names:
+        joined = salted_left_join(facts, players, "player", list(hot_names))
+    else:
+        joined = facts.join(players.hint("shuffle_merge"), "player", "left")
+    return joined.select(*BOXSTATS_COLUMNS)
 
 
 def stream_player_boxstats(
@@ -61,9 +76,10 @@ def stream_player_boxstats(
     checkpoint: str,
     available_now: bool = True,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    hot_names: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append the 17-column serving rows of arriving box scores, partitioned by team."""
-    rows = stream_boxstats_rows(stream, player_info, broadcast_limit)
+    rows = stream_boxstats_rows(stream, player_info, broadcast_limit, hot_names)
     return _append(rows, out_dir, checkpoint, available_now, partition_by="team")
 
 

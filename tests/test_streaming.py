@@ -118,3 +118,16 @@ def test_ingest_stream_stops_on_a_ragged_row(spark, tmp_path):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         run_until_caught_up(query)
     assert not list((tmp_path / "lake").glob("*.parquet"))
+
+
+def test_boxstats_stream_with_salted_hot_names(spark, tables, tmp_path):
+    box, info = tables
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    drop_files(box, src, [0, 1, 2, 3])
+    query = stream_player_boxstats(
+        read_boxscore_stream(spark, src, "parquet", box.schema), info, out, ckpt,
+        broadcast_limit=0, hot_names=["Team Totals"],
+    )
+    run_until_caught_up(query)
+    expected = boxstats.player_boxstats(box, info)
+    assert normalised(read_published(spark, out).collect()) == normalised(expected.collect())
