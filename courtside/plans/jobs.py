@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.plans import approx, boxstats, dimension, fact, metrics, seasons
+from courtside.plans import approx, boxstats, dimension, fact, metrics, plays, seasons
 from courtside.sources.lake import parquet_scan
 
 
@@ -188,3 +188,17 @@ def coach_team_records(spark: SparkSession, lake_root: str) -> DataFrame:
     """Wins and losses per coach and team."""
     coaches = parquet_scan(spark, lake_root, "coaches")
     return seasons.coach_team_records(coaches, parquet_scan(spark, lake_root, "games"))
+
+
+def shot_profile(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Shots, threes, free throws and mean shot distance per player, from play-by-play."""
+    return plays.shot_profile(parquet_scan(spark, lake_root, "play_data"))
+
+
+def salary_per_point(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Salary, points and salary per point per player and season."""
+    return plays.salary_per_point(
+        parquet_scan(spark, lake_root, "salaries"),
+        _facts(spark, lake_root),
+        parquet_scan(spark, lake_root, "games"),
+    )

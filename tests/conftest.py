@@ -41,7 +41,7 @@ def odd_dir(data_root) -> str:
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the raw tables of ``folder`` as views."""
     con = duckdb.connect()
-    for t in ("boxscore", "player_info", "games", "coaches"):
+    for t in ("boxscore", "player_info", "games", "coaches", "play_data", "salaries"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

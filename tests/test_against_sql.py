@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from courtside.plans import boxstats, dimension, fact, jobs, metrics, seasons
+from courtside.plans import boxstats, dimension, fact, jobs, metrics, plays, seasons
 from tests.conftest import duck_over, normalised
 
 CASES = {
@@ -33,6 +33,8 @@ CASES = {
     "team_season_records": seasons.TEAM_SEASON_RECORDS_SQL,
     "regular_season_split": seasons.REGULAR_SEASON_SPLIT_SQL,
     "coach_team_records": seasons.COACH_TEAM_RECORDS_SQL,
+    "shot_profile": plays.SHOT_PROFILE_SQL,
+    "salary_per_point": plays.SALARY_PER_POINT_SQL,
 }
 
 
