@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ def ingest_tables(
     text_tables: Sequence[str] = TEXT_TABLES,
     schemas: Mapping[str, T.StructType | str] | None = None,
     compression: str | None = None,
+    parallel: int = 6,
 ) -> DataFrame:
     """Land raw CSV files as lake tables, replacing the previous load of each.
 
@@ -45,7 +47,8 @@ def ingest_tables(
     as text; the others with types inferred from the text, unless ``schemas``
     names their columns and types (``TYPED_TABLE_DDL`` holds the known
     layouts), which saves inference's extra pass over the data. Each file is
-    read and written by the executors, split across tasks.
+    read and written by the executors, split across tasks; up to ``parallel``
+    tables land at once.
 
     Returns one row per landed table: ``table``, ``rows`` (counted from the
     landed Parquet footers) and ``columns``.
@@ -58,8 +61,8 @@ def ingest_tables(
     require_inputs(spark, [f"{src}/{n}" for n in names])
 
     schemas = dict(schemas or {})
-    summaries = []
-    for name in names:
+
+    def land(name: str) -> DataFrame:
         table = name[: -len(CSV_SUFFIX)]
         raw = csv_scan(
             spark,
@@ -73,11 +76,14 @@ def ingest_tables(
         target = lake_path(lake_root, table)
         writer.parquet(target)
         landed = spark.read.parquet(target)
-        summaries.append(
-            landed.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(table).alias("table"),
-                F.col("rows"),
-                F.lit(len(raw.columns)).cast("int").alias("columns"),
-            )
+        return landed.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(table).alias("table"),
+            F.col("rows"),
+            F.lit(len(raw.columns)).cast("int").alias("columns"),
         )
+
+    # The tables land as concurrent Spark jobs, so small tables do not leave
+    # the cluster idle while a large one is written. Any failure is raised.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
+        summaries = list(pool.map(land, names))
     return reduce(DataFrame.unionAll, summaries)
