@@ -202,3 +202,8 @@ def salary_per_point(spark: SparkSession, lake_root: str) -> DataFrame:
         _facts(spark, lake_root),
         parquet_scan(spark, lake_root, "games"),
     )
+
+
+def period_scoring(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Points per side per period of each game, from play-by-play running scores."""
+    return plays.period_scoring(parquet_scan(spark, lake_root, "play_data"))

@@ -35,6 +35,7 @@ CASES = {
     "coach_team_records": seasons.COACH_TEAM_RECORDS_SQL,
     "shot_profile": plays.SHOT_PROFILE_SQL,
     "salary_per_point": plays.SALARY_PER_POINT_SQL,
+    "period_scoring": plays.PERIOD_SCORING_SQL,
 }
 
 
