@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from courtside.plans import jobs, publish
+from courtside.plans.schema import TYPED_TABLE_DDL
 from courtside.sources.lake import ingest_tables
 
 JOB_NAMES = sorted(
@@ -25,6 +26,9 @@ JOB_NAMES = sorted(
 )
 
 
+DECLARED_HELP = "land typed tables with their declared layouts instead of inferring types"
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="courtside", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -33,11 +37,13 @@ def build_parser() -> argparse.ArgumentParser:
     land.add_argument("--src", required=True, help="folder holding <table>.csv")
     land.add_argument("--lake", required=True, help="lake root for <table>.parquet")
     land.add_argument("--sources", nargs="*", help="file names to land (default: the six tables)")
+    land.add_argument("--declared-types", action="store_true", help=DECLARED_HELP)
 
     refresh = sub.add_parser("refresh", help="land, rebuild and republish (overwrite)")
     refresh.add_argument("--src", required=True)
     refresh.add_argument("--lake", required=True)
     refresh.add_argument("--serving", required=True, help="serving folder")
+    refresh.add_argument("--declared-types", action="store_true", help=DECLARED_HELP)
 
     pub = sub.add_parser("publish", help="publish the serving table from the lake")
     pub.add_argument("--lake", required=True)
@@ -63,10 +69,13 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, argv: Sequence[str]) -> None:
     """Run one command with an existing session."""
     args = build_parser().parse_args(list(argv))
+    schemas = TYPED_TABLE_DDL if getattr(args, "declared_types", False) else None
     if args.command == "land":
-        ingest_tables(spark, args.src, args.lake, args.sources or None).show(truncate=False)
+        ingest_tables(spark, args.src, args.lake, args.sources or None, schemas=schemas).show(
+            truncate=False
+        )
     elif args.command == "refresh":
-        publish.run_pipeline(spark, args.src, args.lake, args.serving, mode="overwrite")
+        publish.run_pipeline(spark, args.src, args.lake, args.serving, mode="overwrite", schemas=schemas)
     elif args.command == "publish":
         publish.publish_boxstats_by_team(spark, args.lake, args.serving, mode=args.mode)
     elif args.command == "job":

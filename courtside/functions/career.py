@@ -13,13 +13,19 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def career_duration(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Last season minus first season, in years: equal years give 0, negatives stay."""
-    return _col(end) - _col(start)
+    """Last season minus first season, in years: equal years give 0, negatives stay.
+
+    An overflow gives NULL rather than an error.
+    """
+    return F.try_subtract(_col(end), _col(start))
 
 
 def age_at_year(year: ColumnOrName, birth_date: ColumnOrName) -> Column:
-    """A season year minus the birth year; month and day are ignored."""
-    return _col(year) - F.year(_col(birth_date))
+    """A season year minus the birth year; month and day are ignored.
+
+    An overflow gives NULL rather than an error.
+    """
+    return F.try_subtract(_col(year), F.year(_col(birth_date)))
 
 
 def age_band(age: ColumnOrName, width: int = 5) -> Column:

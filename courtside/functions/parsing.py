@@ -77,9 +77,10 @@ def to_int(c: ColumnOrName) -> Column:
     """Text read as a decimal number, truncated toward zero to a 32-bit integer.
 
     Blank, non-numeric (including exponent notation) and out-of-range text give
-    NULL. Numbers of any type are accepted too, via their text form. The value
-    goes through an exact decimal, so truncation never suffers from binary
-    rounding.
+    NULL. Integer columns are accepted too, via their text form; fractional
+    numbers are cast directly by :func:`courtside.operators.cast_columns`. The
+    value goes through an exact decimal, so truncation never suffers from
+    binary rounding.
     """
     text = _col(c).cast("string")
     # Plain integer text, by far the most common, converts directly; only the

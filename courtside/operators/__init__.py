@@ -13,6 +13,7 @@ from courtside.operators.joins import (
     semi_or_anti,
     sized,
 )
+from courtside.operators.materialize import materialize
 from courtside.operators.ranking import top_k, top_k_per_group
 
 __all__ = [
@@ -24,6 +25,7 @@ __all__ = [
     "fits_broadcast",
     "hot_keys",
     "left_join",
+    "materialize",
     "measure",
     "salted_left_join",
     "sized",

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from courtside.functions.parsing import to_int
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def select_columns(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
@@ -26,14 +27,14 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 def lenient_cast(df: DataFrame, name: str, type_name: str) -> Column:
     """Cast one column of ``df`` so that bad input gives NULL instead of an error.
 
-    Integers take the text route of :func:`to_int` (truncate toward zero, NULL
-    when out of range) unless the column already holds integers, which are
-    range-checked directly.
+    Text takes the route of :func:`to_int` (truncate toward zero, NULL when
+    out of range). Numbers are cast directly: integers are range-checked and
+    fractions truncated toward zero, NaN and out-of-range values giving NULL.
     """
     source = df.schema[name].dataType
     c = F.col(name)
     if type_name == "int":
-        if isinstance(source, _INTEGRAL):
+        if isinstance(source, _INTEGRAL + _FRACTIONAL):
             return c.try_cast("int")
         return to_int(c)
     if type_name == "string":

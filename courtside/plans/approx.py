@@ -9,10 +9,11 @@ sketch keeps exact coupons, so small groups are counted exactly. Medians use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import age_band
+from courtside.plans.metrics import with_share
 
 # log2 of the sketch's register count: 2^16 registers give a relative standard
 # error of about 0.4%, so a 5% error is more than ten standard errors away.
@@ -41,8 +42,7 @@ def approx_age_breakdown(
     bands = known.groupBy(age_band(age, width).alias("age_band")).agg(
         approx_distinct("player", lg_k).alias("players")
     )
-    total = F.sum("players").over(Window.partitionBy())
-    return bands.withColumn("share", F.col("players") / total)
+    return with_share(bands)
 
 
 def approx_team_distinct_players(facts: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

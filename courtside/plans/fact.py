@@ -45,7 +45,7 @@ def repeated_boxscore_rows(boxscore: DataFrame) -> DataFrame:
     """
     counted = boxscore.groupBy(*BOXSCORE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1).select(
-        F.col("game_id").cast("bigint").alias("game_id"), "teamName", "playerName", "copies"
+        F.col("game_id").try_cast("bigint").alias("game_id"), "teamName", "playerName", "copies"
     )
 
 
@@ -69,7 +69,7 @@ GROUP BY MP
 """
 
 REPEATED_BOXSCORE_ROWS_SQL = f"""
-SELECT CAST(game_id AS BIGINT) AS game_id, teamName, playerName, copies
+SELECT TRY_CAST(game_id AS BIGINT) AS game_id, teamName, playerName, copies
 FROM (
   SELECT {", ".join('"' + c + '"' for c in BOXSCORE_COLUMNS)}, count(*) AS copies
   FROM boxscore

@@ -21,7 +21,8 @@ from courtside.plans.schema import STAT_COLUMNS
 from courtside.plans.sql_parts import with_tables
 
 
-def _ratio(num: str | Column, den: str | Column) -> Column:
+def ratio(num: str | Column, den: str | Column) -> Column:
+    """``num / den`` as a double; NULL when ``den`` is 0 or either side is NULL."""
     n = F.col(num) if isinstance(num, str) else num
     d = F.col(den) if isinstance(den, str) else den
     return F.try_divide(n.cast("double"), d.cast("double"))
@@ -59,7 +60,7 @@ def with_attributes(
 def points_per_game(summary: DataFrame) -> DataFrame:
     """Average points per game per player, over rows with points."""
     return summary.select(
-        "player", "games", "points", _ratio("points", "games").alias("avg_points")
+        "player", "games", "points", ratio("points", "games").alias("avg_points")
     )
 
 
@@ -69,7 +70,7 @@ def three_point_accuracy(summary: DataFrame) -> DataFrame:
         "player",
         F.col("FG3").alias("made"),
         F.col("FG3A").alias("attempted"),
-        _ratio("FG3", "FG3A").alias("accuracy"),
+        ratio("FG3", "FG3A").alias("accuracy"),
     )
 
 
@@ -89,8 +90,11 @@ def career_duration_distribution(rows: DataFrame) -> DataFrame:
     return known.groupBy("career_duration").agg(F.count_distinct("player").alias("players"))
 
 
-def _with_share(bands: DataFrame) -> DataFrame:
-    # The band table has a handful of rows, so one window over all of it is cheap.
+def with_share(bands: DataFrame) -> DataFrame:
+    """Add ``share``: each row's ``players`` over the total of all rows.
+
+    The band table has a handful of rows, so one window over all of it is cheap.
+    """
     total = F.sum("players").over(Window.partitionBy())
     return bands.withColumn("share", F.col("players") / total)
 
@@ -101,7 +105,7 @@ def age_breakdown(rows: DataFrame, age: str = "career_start_age", width: int = 5
     bands = known.groupBy(age_band(age, width).alias("age_band")).agg(
         F.count_distinct("player").alias("players")
     )
-    return _with_share(bands)
+    return with_share(bands)
 
 
 def points_by_age_band(attributed: DataFrame, width: int = 5) -> DataFrame:
@@ -120,7 +124,7 @@ def points_by_age_band(attributed: DataFrame, width: int = 5) -> DataFrame:
         "players",
         F.col("games").cast("bigint").alias("games"),
         F.col("points").cast("bigint").alias("points"),
-        _ratio("points", "games").alias("avg_points"),
+        ratio("points", "games").alias("avg_points"),
     )
 
 
@@ -158,10 +162,10 @@ def team_player_averages(facts: DataFrame) -> DataFrame:
         "player",
         "games",
         "points",
-        _ratio("points", "games").alias("avg_points"),
+        ratio("points", "games").alias("avg_points"),
         "made",
         "attempted",
-        _ratio("made", "attempted").alias("accuracy"),
+        ratio("made", "attempted").alias("accuracy"),
     )
 
 
@@ -170,7 +174,7 @@ def team_three_point_accuracy(facts: DataFrame) -> DataFrame:
     totals = facts.groupBy("team").agg(
         F.sum("FG3").alias("made"), F.sum("FG3A").alias("attempted")
     )
-    return totals.select("team", "made", "attempted", _ratio("made", "attempted").alias("accuracy"))
+    return totals.select("team", "made", "attempted", ratio("made", "attempted").alias("accuracy"))
 
 
 def top_games_per_team(facts: DataFrame, k: int = 10) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, sized
+from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT
+from courtside.plans.metrics import ratio
 from courtside.plans.seasons import SEASON_POINTS_PER_GAME_SQL, season_points_per_game
 from courtside.plans.sql_parts import with_tables
 
@@ -61,7 +62,7 @@ def period_scoring(play_data: DataFrame) -> DataFrame:
     w = Window.partitionBy("game_id").orderBy("period")
 
     def scored_in_period(score: str) -> F.Column:
-        return F.col(score) - F.coalesce(F.lag(score).over(w), F.lit(0))
+        return F.col(score) - F.lag(score, 1, 0).over(w)
 
     return ends.select(
         "game_id",
@@ -99,15 +100,16 @@ def salary_per_point(
     )
     per_season = season_points_per_game(facts, games, broadcast_limit)
     scoring = per_season.select("player", "season", "points")
-    joined = paid.join(sized(scoring, broadcast_limit), ["player", "season"], "left")
+    # Both sides come out of aggregations on (player, season), so they are
+    # already partitioned alike: a sort-merge join needs no further shuffle,
+    # and nothing has to be measured or broadcast.
+    joined = paid.join(scoring.hint("shuffle_merge"), ["player", "season"], "left")
     return joined.select(
         "player",
         "season",
         "salary",
         "points",
-        F.try_divide(F.col("salary").cast("double"), F.col("points").cast("double")).alias(
-            "salary_per_point"
-        ),
+        ratio("salary", "points").alias("salary_per_point"),
     )
 
 
@@ -146,8 +148,8 @@ LEFT JOIN season p ON p.player = s.player AND p.season = s.season
 
 PERIOD_SCORING_SQL = """
 SELECT game_id, period,
-       home_score - coalesce(lag(home_score) OVER (PARTITION BY game_id ORDER BY period), 0) AS home_points,
-       away_score - coalesce(lag(away_score) OVER (PARTITION BY game_id ORDER BY period), 0) AS away_points
+       home_score - lag(home_score, 1, 0) OVER (PARTITION BY game_id ORDER BY period) AS home_points,
+       away_score - lag(away_score, 1, 0) OVER (PARTITION BY game_id ORDER BY period) AS away_points
 FROM (
   SELECT game_id, period, max(homeScore) AS home_score, max(awayScore) AS away_score
   FROM play_data GROUP BY game_id, period

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, left_join
 from courtside.plans.fact import CLEAN_BOXSCORE_SQL
+from courtside.plans.metrics import ratio
 from courtside.plans.sql_parts import with_tables
 
 
@@ -45,7 +46,7 @@ def season_points_per_game(
         *keys,
         "games",
         "points",
-        F.try_divide(F.col("points").cast("double"), F.col("games").cast("double")).alias("avg_points"),
+        ratio("points", "games").alias("avg_points"),
     )
 
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,11 +58,16 @@ def ingest_tables(
     bad = [n for n in names if not n.endswith(CSV_SUFFIX)]
     if bad:
         raise ValueError(f"sources must be .csv files: {bad}")
+    if len(set(names)) != len(names):
+        raise ValueError(f"a source is listed twice: {names}")
+    if not names:
+        return spark.createDataFrame([], "table string, rows bigint, columns int")
     src = src_root.rstrip("/")
     require_inputs(spark, [f"{src}/{n}" for n in names])
 
     schemas = dict(schemas or {})
 
+    @inheritable_thread_target
     def land(name: str) -> DataFrame:
         table = name[: -len(CSV_SUFFIX)]
         raw = csv_scan(
@@ -82,8 +88,10 @@ def ingest_tables(
             F.lit(len(raw.columns)).cast("int").alias("columns"),
         )
 
-    # The tables land as concurrent Spark jobs, so small tables do not leave
-    # the cluster idle while a large one is written. Any failure is raised.
+    # The tables land as concurrent Spark jobs (inheriting the caller's job
+    # group and pool), so small tables do not leave the cluster idle while a
+    # large one is written. Any failure is raised once the others finish; as
+    # with one table at a time, rerunning the load replaces every table.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
         summaries = list(pool.map(land, names))
     return reduce(DataFrame.unionAll, summaries)

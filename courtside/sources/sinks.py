@@ -96,15 +96,18 @@ def jdbc_sink(
 ) -> None:
     """Create ``table`` from ``df``'s schema (plus ``create_options``) and insert all rows.
 
-    ``mode`` 'error' fails, inserting nothing, when the table exists. Each task
-    inserts its own partition, so at most ``num_partitions`` connections are
-    open at once.
+    ``mode`` 'error' fails, inserting nothing, when the table exists. The rows
+    are shuffled into ``num_partitions`` insert tasks, so at most that many
+    connections are open at once.
     """
+    if num_partitions:
+        # A shuffle to the connection count keeps everything upstream of the
+        # insert at full parallelism; Spark's own numPartitions would
+        # coalesce, squeezing the whole upstream stage into that many tasks.
+        df = df.repartition(num_partitions)
     writer = df.write.mode(mode).option("batchsize", batch_size)
     if create_options:
         writer = writer.option("createTableOptions", create_options)
-    if num_partitions:
-        writer = writer.option("numPartitions", num_partitions)
     writer.jdbc(url, table, properties=dict(properties))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from courtside.operators.joins import sized
+from courtside.operators.materialize import materialize
 from courtside.plans import metrics
 from courtside.plans.dimension import clean_players
 from courtside.plans.fact import clean_boxscore
@@ -72,8 +73,8 @@ def stream_career_duration_distribution(
     A player is one state row however many batches mention them, so they count
     once.
     """
-    # Measured once when the stream starts, not in every micro-batch.
-    players = sized(clean_players(player_info))
+    # Built and measured once when the stream starts, not in every micro-batch.
+    players = sized(materialize(clean_players(player_info)))
 
     def finish(totals: DataFrame) -> DataFrame:
         seen = totals.select("player").join(players, "player", "inner")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast, salted_left_join
+from courtside.operators.materialize import materialize
 from courtside.plans.dimension import clean_players
 from courtside.plans.fact import clean_boxscore
 from courtside.plans.schema import BOXSTATS_COLUMNS
@@ -51,7 +52,7 @@ def stream_boxstats_rows(
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     hot_names: Sequence[str] = (),
 ) -> DataFrame:
-    """Streamed fact rows joined to the player dimension built once from ``player_info``.
+    """Streamed fact rows joined to the player dimension, built once from ``player_info``.
 
     A stream-static left join keeps every streamed row. The dimension is
     broadcast when it measures small enough; otherwise the join shuffles, and
@@ -59,7 +60,8 @@ def stream_boxstats_rows(
     :func:`courtside.operators.hot_keys` on the landed fact table) are salted.
     """
     facts = clean_boxscore(stream)
-    players = clean_players(player_info)
+    # Built once at start; micro-batches reuse the stored rows.
+    players = materialize(clean_players(player_info))
     if fits_broadcast(players, broadcast_limit):
         joined = facts.join(F.broadcast(players), "player", "left")
     elif hot_names:

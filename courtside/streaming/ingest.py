@@ -18,7 +18,8 @@ def read_boxscore_stream(
 ) -> DataFrame:
     """Stream the box-score files appearing in ``source_dir``.
 
-    CSV files are read with the fixed all-text schema, a header line each,
+    CSV files are read with the fixed all-text schema, a header line each
+    (whose names must match the schema, so columns are never swapped),
     '"' quoting, and fail on a row with the wrong number of fields. Parquet
     files take ``schema``, or the schema of the files already present.
     ``max_files_per_trigger`` bounds each micro-batch.
@@ -30,6 +31,7 @@ def read_boxscore_stream(
         return (
             reader.schema(schema or BOXSCORE_TEXT_SCHEMA)
             .option("header", True)
+            .option("enforceSchema", False)
             .option("quote", '"')
             .option("escape", '"')
             .option("mode", "FAILFAST")

@@ -48,3 +48,9 @@ def test_top_k_numbers_rows_and_stops_at_k(spark):
     assert [r["rank"] for r in out] == [1, 2, 3, 4, 5]
     assert [r.player for r in out] == ["p13", "p20", "p27", "p34", "p41"]
     assert len(top_k(df.limit(3), [F.col("player")], 10).collect()) == 3
+
+
+def test_cast_columns_truncates_fractional_numbers(spark):
+    df = spark.createDataFrame([(1e7,), (0.0001,), (-2.9,), (float("nan"),), (1e12,), (None,)], "x double")
+    out = [r.x for r in cast_columns(df, {"x": "int"}).collect()]
+    assert out == [10_000_000, 0, -2, None, None, None]

@@ -273,3 +273,27 @@ def test_a_team_with_a_third_of_the_rows_is_written_by_several_tasks(spark, tmp_
         points = pq.read_table(path, columns=["PTS"]).column("PTS").to_pylist()
         assert points == sorted(points, reverse=True)
     assert spark.read.parquet(target).count() == 60000
+
+
+def test_ingest_refuses_a_repeated_source_and_accepts_none(spark, tmp_path):
+    src = write_raw(tmp_path / "raw")
+    with pytest.raises(ValueError):
+        ingest_tables(spark, src, str(tmp_path / "lake"), ["games.csv", "games.csv"])
+    assert ingest_tables(spark, src, str(tmp_path / "lake"), []).count() == 0
+
+
+def test_repeated_rows_report_survives_text_ids_under_ansi(spark, tmp_path):
+    from courtside.plans.fact import repeated_boxscore_rows
+    from courtside.plans.schema import BOXSCORE_COLUMNS
+
+    # Made-up text rows, one with an unreadable id, each present twice.
+    row = ["abc", "Red Foxes", "Ada Stone"] + ["1"] * 17
+    other = ["7", "Red Foxes", "Ben Okafor"] + ["2"] * 17
+    df = spark.createDataFrame([row, row, other, other], ", ".join(f"{c} string" for c in BOXSCORE_COLUMNS))
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        got = sorted((tuple(r) for r in repeated_boxscore_rows(df).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert got == sorted([(None, "Red Foxes", "Ada Stone", 2), (7, "Red Foxes", "Ben Okafor", 2)], key=repr)

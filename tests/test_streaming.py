@@ -131,3 +131,16 @@ def test_boxstats_stream_with_salted_hot_names(spark, tables, tmp_path):
     run_until_caught_up(query)
     expected = boxstats.player_boxstats(box, info)
     assert normalised(read_published(spark, out).collect()) == normalised(expected.collect())
+
+
+def test_ingest_stream_refuses_a_file_with_columns_in_another_order(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    names = ["game_id", "playerName", "teamName", "MP", "FG", "FGA", "FG3", "FG3A", "FT", "FTA",
+             "ORB", "DRB", "TRB", "AST", "STL", "BLK", "TOV", "PF", "PTS", "PlusMinus"]
+    # Made-up row for this test; the header swaps teamName and playerName.
+    (src / "drop-1.csv").write_text(",".join(names) + "\n1,Ada Stone,Red Foxes,35:30" + ",1" * 16 + "\n")
+    query = stream_ingest_boxscore(spark, str(src), str(tmp_path / "lake"), str(tmp_path / "ckpt"))
+    with pytest.raises(Exception):
+        run_until_caught_up(query)
+    assert not list((tmp_path / "lake").glob("*.parquet"))
