@@ -67,7 +67,7 @@ def ingest_tables(
 
     schemas = dict(schemas or {})
 
-    @inheritable_thread_target
+    @inheritable_thread_target(spark)
     def land(name: str) -> DataFrame:
         table = name[: -len(CSV_SUFFIX)]
         raw = csv_scan(
