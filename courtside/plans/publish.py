@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT
@@ -99,7 +100,11 @@ def load_boxstats_warehouse(
     )
     load_to_warehouse(stats, target, mode="error")
     url, props = warehouse_connection(host, database, user, password)
-    return read_jdbc(spark, url, table, props, BOXSTATS_COLUMNS)
+    # Spark's first range query also takes the rows with a NULL game id.
+    low, high = stats.agg(F.min("game_id"), F.max("game_id")).first()
+    if low is None:
+        return read_jdbc(spark, url, table, props, BOXSTATS_COLUMNS)
+    return read_jdbc(spark, url, table, props, BOXSTATS_COLUMNS, "game_id", (low, high))
 
 
 def run_pipeline(

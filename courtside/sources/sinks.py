@@ -112,7 +112,31 @@ def jdbc_sink(
 
 
 def read_jdbc(
-    spark: SparkSession, url: str, table: str, properties: Mapping[str, str], columns: Sequence[str]
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: Mapping[str, str],
+    columns: Sequence[str],
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    num_partitions: int = 20,
 ) -> DataFrame:
-    """Read a warehouse table back, columns in the given order."""
-    return spark.read.jdbc(url, table, properties=dict(properties)).select(*columns)
+    """Read a warehouse table back, columns in the given order.
+
+    With a numeric ``partition_column`` and its ``bounds``, the read is split
+    into ``num_partitions`` range queries run by parallel tasks instead of one.
+    """
+    if partition_column is not None and bounds is not None:
+        low, high = bounds
+        df = spark.read.jdbc(
+            url,
+            table,
+            column=partition_column,
+            lowerBound=low,
+            upperBound=max(high, low + 1),
+            numPartitions=num_partitions,
+            properties=dict(properties),
+        )
+    else:
+        df = spark.read.jdbc(url, table, properties=dict(properties))
+    return df.select(*columns)
