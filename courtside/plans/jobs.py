@@ -207,3 +207,9 @@ def salary_per_point(spark: SparkSession, lake_root: str) -> DataFrame:
 def period_scoring(spark: SparkSession, lake_root: str) -> DataFrame:
     """Points per side per period of each game, from play-by-play running scores."""
     return plays.period_scoring(parquet_scan(spark, lake_root, "play_data"))
+
+
+def orphan_game_rows(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Box-score game ids that match no game, with their row counts."""
+    games = parquet_scan(spark, lake_root, "games")
+    return seasons.orphan_game_rows(_boxscore(spark, lake_root), games)

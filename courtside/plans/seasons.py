@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, left_join
+from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, left_join, semi_or_anti
 from courtside.plans.fact import CLEAN_BOXSCORE_SQL
 from courtside.plans.metrics import ratio
 from courtside.plans.sql_parts import with_tables
@@ -108,6 +108,21 @@ def coach_team_records(
     return records.withColumn("win_share", F.col("wins") / F.col("games"))
 
 
+def orphan_game_rows(
+    boxscore: DataFrame, games: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
+) -> DataFrame:
+    """Data-quality report: box-score game ids with no game, and their raw row counts.
+
+    Rows are counted per game id first (partial aggregation), and only those
+    counts meet the games table, broadcast when measured small.
+    """
+    counts = boxscore.groupBy(F.col("game_id").try_cast("bigint").alias("game_id")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    known = games.select(F.col("game_id").try_cast("bigint").alias("game_id"))
+    return semi_or_anti(counts, known, "game_id", "left_anti", broadcast_limit)
+
+
 SEASON_POINTS_PER_GAME_SQL = with_tables(
     """
 SELECT f.player, CAST(g.seasonStartYear AS BIGINT) AS season, count(f.PTS) AS games,
@@ -162,3 +177,10 @@ FROM (
 WHERE margin IS NOT NULL
 GROUP BY coach, team
 """
+
+ORPHAN_GAME_ROWS_SQL = """
+SELECT TRY_CAST(b.game_id AS BIGINT) AS game_id, count(*) AS rows
+FROM boxscore b
+WHERE NOT EXISTS (SELECT 1 FROM games g WHERE g.game_id = TRY_CAST(b.game_id AS BIGINT))
+GROUP BY 1
+"""

@@ -36,6 +36,7 @@ CASES = {
     "shot_profile": plays.SHOT_PROFILE_SQL,
     "salary_per_point": plays.SALARY_PER_POINT_SQL,
     "period_scoring": plays.PERIOD_SCORING_SQL,
+    "orphan_game_rows": seasons.ORPHAN_GAME_ROWS_SQL,
 }
 
 
