@@ -91,8 +91,10 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     import sys
 
+    args = sys.argv[1:] if argv is None else list(argv)
+    build_parser().parse_args(args)  # usage errors and --help exit before Spark starts
     spark = SparkSession.builder.appName("courtside").getOrCreate()
-    run(spark, sys.argv[1:] if argv is None else argv)
+    run(spark, args)
 
 
 if __name__ == "__main__":
