@@ -297,3 +297,18 @@ def test_repeated_rows_report_survives_text_ids_under_ansi(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert got == sorted([(None, "Red Foxes", "Ada Stone", 2), (7, "Red Foxes", "Ben Okafor", 2)], key=repr)
+
+
+def test_metrics_over_the_published_copy_match_the_jobs(spark, stats, sf001, tmp_path):
+    from courtside.plans import metrics
+
+    target = str(tmp_path / "serving")
+    publish.publish_boxstats(stats, target)
+    served = read_published(spark, target)
+    summary = metrics.player_summary(served)
+    assert normalised(metrics.points_per_game(summary).collect()) == normalised(
+        jobs.avg_points_per_game(spark, sf001).collect()
+    )
+    assert normalised(metrics.age_breakdown(served).collect()) == normalised(
+        jobs.age_breakdown(spark, sf001).collect()
+    )
