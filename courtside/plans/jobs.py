@@ -92,7 +92,7 @@ def avg_points_per_game(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def three_point_accuracy(spark: SparkSession, lake_root: str) -> DataFrame:
     """Threes made over attempted per player."""
-    return metrics.three_point_accuracy(_summary(spark, lake_root))
+    return metrics.shooting_accuracy(_summary(spark, lake_root))
 
 
 def player_totals(spark: SparkSession, lake_root: str) -> DataFrame:

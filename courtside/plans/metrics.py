@@ -64,7 +64,7 @@ def points_per_game(summary: DataFrame) -> DataFrame:
     )
 
 
-def three_point_accuracy(summary: DataFrame) -> DataFrame:
+def shooting_accuracy(summary: DataFrame) -> DataFrame:
     """Threes made over threes attempted per player: a ratio of totals."""
     return summary.select(
         "player",
@@ -74,6 +74,16 @@ def three_point_accuracy(summary: DataFrame) -> DataFrame:
     )
 
 
+def avg_points_per_game(stats: DataFrame) -> DataFrame:
+    """Points per game per player over serving (or fact) rows."""
+    return points_per_game(player_summary(stats))
+
+
+def three_point_accuracy(stats: DataFrame) -> DataFrame:
+    """Three-point accuracy per player over serving (or fact) rows."""
+    return shooting_accuracy(player_summary(stats))
+
+
 def player_totals(summary: DataFrame) -> DataFrame:
     """Rows, minutes and the seven stat totals per player."""
     stats = [F.col(c) for c in STAT_COLUMNS if c != "PTS"]

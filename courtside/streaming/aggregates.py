@@ -57,7 +57,7 @@ def stream_three_point_accuracy(
 ) -> StreamingQuery:
     """Three-point accuracy per player over every row streamed so far."""
     return stream_player_metric(
-        stream, metrics.three_point_accuracy, out_dir, checkpoint, available_now
+        stream, metrics.shooting_accuracy, out_dir, checkpoint, available_now
     )
 
 

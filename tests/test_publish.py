@@ -305,10 +305,12 @@ def test_metrics_over_the_published_copy_match_the_jobs(spark, stats, sf001, tmp
     target = str(tmp_path / "serving")
     publish.publish_boxstats(stats, target)
     served = read_published(spark, target)
-    summary = metrics.player_summary(served)
-    assert normalised(metrics.points_per_game(summary).collect()) == normalised(
+    assert normalised(metrics.avg_points_per_game(served).collect()) == normalised(
         jobs.avg_points_per_game(spark, sf001).collect()
     )
+    assert normalised(metrics.three_point_accuracy(served).collect()) == normalised(
+        jobs.three_point_accuracy(spark, sf001).collect()
+    )
     assert normalised(metrics.age_breakdown(served).collect()) == normalised(
         jobs.age_breakdown(spark, sf001).collect()
     )
