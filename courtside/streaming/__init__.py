@@ -12,9 +12,15 @@ from courtside.streaming.aggregates import (
     stream_three_point_accuracy,
 )
 from courtside.streaming.boxstats import stream_clean_boxscore, stream_player_boxstats
-from courtside.streaming.ingest import read_boxscore_stream, run_until_caught_up, stream_ingest_boxscore
+from courtside.streaming.ingest import (
+    append_to_folder,
+    read_boxscore_stream,
+    run_until_caught_up,
+    stream_ingest_boxscore,
+)
 
 __all__ = [
+    "append_to_folder",
     "read_boxscore_stream",
     "run_until_caught_up",
     "stream_avg_points_per_game",

@@ -13,26 +13,7 @@ from courtside.operators.materialize import materialize
 from courtside.plans.dimension import clean_players
 from courtside.plans.fact import clean_boxscore
 from courtside.plans.schema import BOXSTATS_COLUMNS
-
-
-def _append(
-    df: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    available_now: bool,
-    partition_by: str | None = None,
-) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", out_dir)
-    )
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+from courtside.streaming.ingest import append_to_folder
 
 
 def stream_clean_boxscore(
@@ -43,7 +24,7 @@ def stream_clean_boxscore(
     The cleaning is a filter and a projection, so batch boundaries cannot
     change the result.
     """
-    return _append(clean_boxscore(stream), out_dir, checkpoint, available_now)
+    return append_to_folder(clean_boxscore(stream), out_dir, checkpoint, available_now)
 
 
 def stream_boxstats_rows(
@@ -82,7 +63,7 @@ def stream_player_boxstats(
 ) -> StreamingQuery:
     """Append the 17-column serving rows of arriving box scores, partitioned by team."""
     rows = stream_boxstats_rows(stream, player_info, broadcast_limit, hot_names)
-    return _append(rows, out_dir, checkpoint, available_now, partition_by="team")
+    return append_to_folder(rows, out_dir, checkpoint, available_now, partition_by="team")
 
 
 def read_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:

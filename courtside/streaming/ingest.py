@@ -51,29 +51,42 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def stream_ingest_boxscore(
-    spark: SparkSession,
-    source_dir: str,
-    lake_table: str,
+def append_to_folder(
+    df: DataFrame,
+    out_dir: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    partition_by: str | None = None,
 ) -> StreamingQuery:
-    """Append arriving box-score CSV files, as text, to the lake table folder.
+    """Start appending a stream's rows to a Parquet folder, progress kept in ``checkpoint``.
 
-    The Parquet sink records each committed batch in the folder's metadata log,
-    and readers of the folder see only committed files, so every source row
-    lands exactly once across restarts.
+    The file sink records each committed batch in the folder's metadata log,
+    and readers of the folder see only committed files, so every row lands
+    exactly once across restarts.
     """
-    stream = read_boxscore_stream(
-        spark, source_dir, "csv", max_files_per_trigger=max_files_per_trigger
-    )
     writer = (
-        stream.writeStream.format("parquet")
+        df.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .option("path", lake_table)
+        .option("path", out_dir)
     )
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def stream_ingest_boxscore(
+    spark: SparkSession,
+    source_dir: str,
+    lake_table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append arriving box-score CSV files, as text, to the lake table folder."""
+    stream = read_boxscore_stream(
+        spark, source_dir, "csv", max_files_per_trigger=max_files_per_trigger
+    )
+    return append_to_folder(stream, lake_table, checkpoint, available_now)
