@@ -1,12 +1,21 @@
 """Approximate metrics against exact brute-force answers on the same rows."""
 
 import math
+import os
 
 import pytest
 
 from courtside.plans import jobs
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 def within(approx_value, exact_value, rel=0.05):
     if exact_value < 20:
         return approx_value == exact_value
@@ -20,9 +29,9 @@ def within(approx_value, exact_value, rel=0.05):
         (jobs.approx_age_breakdown, jobs.age_breakdown, "age_band"),
     ],
 )
-def test_sketched_counts_are_close_and_rows_exact(spark, sf001, approx_job, exact_job, key):
-    approx_rows = {r[key]: r for r in approx_job(spark, sf001).collect()}
-    exact_rows = {r[key]: r for r in exact_job(spark, sf001).collect()}
+def test_sketched_counts_are_close_and_rows_exact(spark, folder, approx_job, exact_job, key):
+    approx_rows = {r[key]: r for r in approx_job(spark, folder).collect()}
+    exact_rows = {r[key]: r for r in exact_job(spark, folder).collect()}
     assert approx_rows.keys() == exact_rows.keys()
     for k, row in approx_rows.items():
         assert within(row.players, exact_rows[k].players)
@@ -30,19 +39,19 @@ def test_sketched_counts_are_close_and_rows_exact(spark, sf001, approx_job, exac
         assert sum(r.share for r in approx_rows.values()) == pytest.approx(1.0)
 
 
-def test_team_distinct_players(spark, sf001):
-    facts = jobs.clean_boxscore(spark, sf001).toPandas()
+def test_team_distinct_players(spark, folder):
+    facts = jobs.clean_boxscore(spark, folder).toPandas()
     exact = facts.groupby("team")["player"].nunique()
-    approx = {r.team: r.players for r in jobs.approx_team_distinct_players(spark, sf001).collect()}
+    approx = {r.team: r.players for r in jobs.approx_team_distinct_players(spark, folder).collect()}
     assert approx.keys() == set(exact.index)
     for team, n in exact.items():
         assert within(approx[team], n)
 
 
-def test_median_is_an_own_value_near_the_lower_median(spark, sf001):
-    facts = jobs.clean_boxscore(spark, sf001).toPandas()
+def test_median_is_an_own_value_near_the_lower_median(spark, folder):
+    facts = jobs.clean_boxscore(spark, folder).toPandas()
     scored = facts[facts["PTS"].notna()]
-    medians = {r.player: (r.games, r.median_points) for r in jobs.player_points_median(spark, sf001).collect()}
+    medians = {r.player: (r.games, r.median_points) for r in jobs.player_points_median(spark, folder).collect()}
     assert medians.keys() == set(scored["player"])
     for player, points in scored.groupby("player")["PTS"]:
         values = sorted(int(v) for v in points)
