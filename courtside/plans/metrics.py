@@ -17,7 +17,7 @@ from courtside.functions import age_band
 from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, sized
 from courtside.operators.ranking import top_k, top_k_per_group
 from courtside.plans.boxstats import PLAYER_BOXSTATS_SQL
-from courtside.plans.schema import STAT_COLUMNS
+from courtside.plans.schema import PLAYER_ATTRIBUTES, STAT_COLUMNS
 from courtside.plans.sql_parts import with_tables
 
 
@@ -47,6 +47,18 @@ def player_summary(facts: DataFrame) -> DataFrame:
     return facts.groupBy("player").agg(*_totals())
 
 
+def player_rollup(stats: DataFrame) -> DataFrame:
+    """Per-player totals of serving rows, carrying each player's attributes.
+
+    One row per player: the dashboard's per-player charts (points per game,
+    accuracy, career duration, age bands, points by age band) all read this
+    small table instead of the serving rows. The attributes come from the
+    dimension, so they are the same on every row of a player and grouping by
+    them adds no groups.
+    """
+    return stats.groupBy("player", *PLAYER_ATTRIBUTES).agg(*_totals())
+
+
 def with_attributes(
     summary: DataFrame, players: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT
 from courtside.plans.boxstats import player_boxstats
+from courtside.plans.metrics import player_rollup
 from courtside.plans.schema import BOXSTATS_COLUMNS, LAKE_TABLES
 from courtside.sources.csv import CSV_SUFFIX
 from courtside.sources.lake import ingest_tables, parquet_scan, require_inputs
@@ -114,11 +115,14 @@ def run_pipeline(
     sink: str | WarehouseTarget,
     mode: str = "error",
     schemas: Mapping[str, T.StructType | str] | None = None,
+    rollup_path: str | None = None,
 ) -> None:
     """Land the six raw CSV files, rebuild the serving table and write it to ``sink``.
 
     ``sink`` is a folder (published partitioned by team, sorted by points) or a
-    :class:`WarehouseTarget`. Inputs are checked before anything is written.
+    :class:`WarehouseTarget`. With ``rollup_path``, the per-player rollup the
+    dashboard charts read is written there too, from the published rows.
+    Inputs are checked before anything is written.
     """
     names = [t + CSV_SUFFIX for t in LAKE_TABLES]
     require_inputs(spark, [f"{src_root.rstrip('/')}/{n}" for n in names])
@@ -130,6 +134,9 @@ def run_pipeline(
         load_to_warehouse(stats, sink, mode=mode)
     else:
         publish_boxstats(stats, sink, mode=mode)
+        stats = read_published(spark, sink)
+    if rollup_path is not None:
+        player_rollup(stats).write.mode(mode).parquet(rollup_path)
 
 
 def monthly_refresh(

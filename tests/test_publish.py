@@ -314,3 +314,37 @@ def test_metrics_over_the_published_copy_match_the_jobs(spark, stats, sf001, tmp
     assert normalised(metrics.age_breakdown(served).collect()) == normalised(
         jobs.age_breakdown(spark, sf001).collect()
     )
+
+
+def test_rollup_feeds_the_per_player_charts(spark, tmp_path):
+    from courtside.plans import metrics
+
+    src = write_raw(tmp_path / "raw")
+    lake, serving, rollup = (str(tmp_path / n) for n in ("lake", "serving", "rollup"))
+    publish.run_pipeline(spark, src, lake, serving, rollup_path=rollup)
+    table = spark.read.parquet(rollup)
+    assert table.count() == table.select("player").distinct().count()
+    for chart, job in (
+        (metrics.points_per_game, jobs.avg_points_per_game),
+        (metrics.shooting_accuracy, jobs.three_point_accuracy),
+        (metrics.career_duration_distribution, jobs.career_duration_distribution),
+        (metrics.age_breakdown, jobs.age_breakdown),
+        (metrics.points_by_age_band, jobs.points_by_age_band),
+    ):
+        assert normalised(chart(table).collect()) == normalised(job(spark, lake).collect())
+
+
+def test_rollup_of_the_shared_tables_matches_the_jobs(spark, stats, sf001):
+    from courtside.plans import metrics
+
+    table = metrics.player_rollup(stats)
+    assert table.count() == table.select("player").distinct().count()
+    for chart, job in (
+        (metrics.points_per_game, jobs.avg_points_per_game),
+        (metrics.shooting_accuracy, jobs.three_point_accuracy),
+        (metrics.player_totals, jobs.player_totals),
+        (metrics.career_duration_distribution, jobs.career_duration_distribution),
+        (metrics.age_breakdown, jobs.age_breakdown),
+        (metrics.points_by_age_band, jobs.points_by_age_band),
+    ):
+        assert normalised(chart(table).collect()) == normalised(job(spark, sf001).collect())
