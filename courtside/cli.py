@@ -44,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--lake", required=True)
     refresh.add_argument("--serving", required=True, help="serving folder")
     refresh.add_argument("--declared-types", action="store_true", help=DECLARED_HELP)
+    refresh.add_argument("--rollup", help="also write the per-player rollup to this folder")
 
     pub = sub.add_parser("publish", help="publish the serving table from the lake")
     pub.add_argument("--lake", required=True)
@@ -75,7 +76,15 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
             truncate=False
         )
     elif args.command == "refresh":
-        publish.run_pipeline(spark, args.src, args.lake, args.serving, mode="overwrite", schemas=schemas)
+        publish.run_pipeline(
+            spark,
+            args.src,
+            args.lake,
+            args.serving,
+            mode="overwrite",
+            schemas=schemas,
+            rollup_path=args.rollup,
+        )
     elif args.command == "publish":
         publish.publish_boxstats_by_team(spark, args.lake, args.serving, mode=args.mode)
     elif args.command == "job":

@@ -17,8 +17,10 @@ def test_every_job_is_offered():
 def test_refresh_then_job(spark, tmp_path):
     src = write_raw(tmp_path / "raw")
     lake, serving, out = (str(tmp_path / n) for n in ("lake", "serving", "out"))
-    run(spark, ["refresh", "--src", src, "--lake", lake, "--serving", serving])
+    rollup = str(tmp_path / "rollup")
+    run(spark, ["refresh", "--src", src, "--lake", lake, "--serving", serving, "--rollup", rollup])
     assert read_published(spark, serving).count() == 4
+    assert spark.read.parquet(rollup).count() == 3
     run(spark, ["job", "avg_points_per_game", "--lake", lake, "--out", out])
     expected = jobs.avg_points_per_game(spark, lake)
     assert normalised(spark.read.parquet(out).collect()) == normalised(expected.collect())
