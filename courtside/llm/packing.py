@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtside.llm.bin_completion import Slots, pack_lengths
 from courtside.llm.scratch import stored
 from courtside.llm.token_files import text_batches
-from courtside.llm.tokens import WordEncoder, tokenizer_path
+from courtside.llm.tokens import tokenizer_path, word_encoder
 
 SEQUENCE_TOKENS = 2048
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -23,7 +23,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int)
     """The pieces of every document's ids: only documents over ``capacity`` are cut, each ``capacity`` ids."""
 
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         for frame in text_batches(frames):
             ids, starts = encoder.encode(frame["text"].tolist(), end_id)
             sizes = np.diff(starts)

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from courtside.llm.elias_fano import EliasFano
 from courtside.llm.scratch import scratch_folder
-from courtside.llm.tokens import WordEncoder, tokenizer_path
+from courtside.llm.tokens import tokenizer_path, word_encoder
 
-IDS_PER_FILE = 16_000_000
+IDS_PER_FILE = 8_000_000
 HEADER = "partition long, number long, n_null long, id_bytes long, n_ids long"
 BATCH_CHARS = 2_000_000
 
@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """
 
     def files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, partition, number = WordEncoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, partition, number = word_encoder(vocabulary), TaskContext.get().partitionId(), 0
         docs_in, ids_in, ends, total = [], [], [0], 0
 
         def packed() -> pd.DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 600_000
 #: A word of its own in any vocabulary, put between words that are encoded together.
 MARK = "\x01"
 JOINED = 256
@@ -94,3 +95,9 @@ class WordEncoder:
         flat = self.ids[np.repeat(first - upto[:-1], lengths) + np.arange(upto[-1])]
         starts = np.concatenate([[0], text_ends + np.arange(1, len(counts) + 1)]).astype(np.int64)
         return np.insert(flat, text_ends, np.uint32(end_id)), starts
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, which keeps its words from one task to the next."""
+    return WordEncoder(path)
