@@ -176,5 +176,8 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document the counts of plain secrets by kind, a digest of their spans, and all spans."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", secret_spans(F.col("text")).alias("found"))
     plain = F.filter("found", lambda s: s["depth"] == 0)
-    counts = [F.size(F.filter(plain, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return docs.select("doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return docs.select("doc_id", *map(count, KINDS), F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
