@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
@@ -100,6 +100,19 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     return prints.join(classes, "bits").select("doc_id", "bits", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Of each group of near duplicates the row with the smallest ``doc_id``, unchanged.
+
+    Of rows that share a ``doc_id`` one stays. Rows without one cannot be told
+    from their copies and all stay.
+    """
+    found = near_duplicates(docs, words, max_bits)
+    copies = found.where("doc_id != component_id").select("doc_id").distinct()
+    same = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    kept = docs.join(copies, "doc_id", "left_anti").select("*", F.row_number().over(same).alias("_copy"))
+    return kept.where("_copy = 1 OR doc_id IS NULL").select(*docs.columns)
+
+
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint as 16 hexadecimal digits, and its group of near duplicates."""
     found = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
