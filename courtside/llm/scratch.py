@@ -1,26 +1,17 @@
-"""Tables and files that a job writes for its own later steps."""
+"""Tables that a job stores for its own later steps."""
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+from courtside.operators.materialize import scratch_folder
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the folder that ``spark.checkpoint.dir`` names.
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet and read back, so that later steps do not compute it again.
 
-    Driver and executors all have to reach it, so no local folder stands in
-    for a missing setting.
+    The rows outlive executors that are lost meanwhile.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once as Parquet and read back, so that later steps do not compute it again."""
     path = scratch_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

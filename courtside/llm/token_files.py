@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.elias_fano import EliasFano
-from courtside.llm.scratch import scratch_folder
 from courtside.llm.tokens import tokenizer_path, word_encoder
+from courtside.operators.materialize import scratch_folder
 
 IDS_PER_FILE = 8_000_000
 HEADER = "partition long, number long, n_null long, id_bytes long, n_ids long"
