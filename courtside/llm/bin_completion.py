@@ -80,6 +80,21 @@ def _without(counts: np.ndarray, filling: Filling) -> np.ndarray:
     return counts
 
 
+def least_bins(counts: np.ndarray, capacity: int) -> int:
+    """A number of bins that no packing can beat, by the waste that long items force.
+
+    Items of over half a bin have a bin each. Beside those longer than
+    ``capacity - k`` nothing of length ``k`` or more fits, so items from ``k``
+    to half a bin need the room beside the others, or more bins. The best ``k`` counts.
+    """
+    upto = np.concatenate([[0], np.cumsum(counts)])
+    tokens = np.concatenate([[0], np.cumsum(counts * np.arange(capacity + 1))])
+    k, half = np.arange(capacity // 2 + 1), capacity // 2 + 1
+    room = (upto[capacity + 1 - k] - upto[half]) * capacity - (tokens[capacity + 1 - k] - tokens[half])
+    more = -(-(tokens[half] - tokens[k] - room) // capacity)
+    return int(upto[-1] - upto[half] + max(0, more.max()))
+
+
 def pack_lengths(counts: np.ndarray, capacity: int, max_nodes: int = MAX_NODES, branches: int = BRANCHES) -> list[Filling]:
     """Fill bins of ``capacity`` with ``counts[length]`` items of each length.
 
@@ -90,8 +105,7 @@ def pack_lengths(counts: np.ndarray, capacity: int, max_nodes: int = MAX_NODES,
     steps beyond its first full descent; every item is packed either way.
     """
     counts = np.asarray(counts, np.int64)
-    lengths = np.arange(len(counts))
-    least = -(-int(counts @ lengths) // capacity)
+    least = least_bins(counts, capacity)
     best: list[Filling] = []
     left = counts
     while left.any():
@@ -106,11 +120,10 @@ def pack_lengths(counts: np.ndarray, capacity: int, max_nodes: int = MAX_NODES,
     while stack and fewest > least and (nodes < max_nodes or not descended):
         before, filling, bins, path = stack.pop()
         left = _without(before, filling) if filling else before
-        rest = int(left @ lengths)
-        if bins + -(-rest // capacity) >= fewest:
+        if bins + least_bins(left, capacity) >= fewest:
             descended = True
             continue
-        if not rest:
+        if not left.any():
             fewest, best, descended = bins, [], True
             while path:
                 path, step = path
