@@ -20,10 +20,16 @@ def clean_boxscore(boxscore: DataFrame) -> DataFrame:
     game id to 32-bit integers, unreadable text giving NULL. Nothing is merged;
     the plan is a scan, a pushed-down filter and a projection, with no shuffle.
     """
+    facts = game_facts(boxscore)
+    return facts.withColumn("game_id", lenient_cast(facts, "game_id", "int"))
+
+
+def game_facts(boxscore: DataFrame) -> DataFrame:
+    """The rows of :func:`clean_boxscore` with the full 64-bit game id, by which games are found."""
     raw = boxscore.select("game_id", "teamName", "playerName", "MP", *STAT_COLUMNS)
     kept = filter_not_in(raw, "MP", STATUS_VALUES)
     return kept.select(
-        lenient_cast(kept, "game_id", "int").alias("game_id"),
+        F.col("game_id").try_cast("bigint").alias("game_id"),
         F.col("teamName").cast("string").alias("team"),
         F.col("playerName").cast("string").alias("player"),
         clock_to_minutes("MP").alias("minutes_played"),
@@ -61,6 +67,8 @@ WHERE MP IS NOT NULL
   AND MP NOT IN ('Did Not Dress', 'Player Suspended', 'Did Not Play', 'Not With Team')
 """
 
+GAME_FACTS_SQL = CLEAN_BOXSCORE_SQL.replace("TRY_CAST(game_id AS INTEGER)", "TRY_CAST(game_id AS BIGINT)")
+
 DROPPED_STATUS_ROWS_SQL = """
 SELECT MP AS status, count(*) AS rows
 FROM boxscore
@@ -82,7 +90,9 @@ __all__ = [
     "CLEAN_BOXSCORE_SQL",
     "DROPPED_STATUS_ROWS_SQL",
     "REPEATED_BOXSCORE_ROWS_SQL",
+    "GAME_FACTS_SQL",
     "clean_boxscore",
     "dropped_status_rows",
+    "game_facts",
     "repeated_boxscore_rows",
 ]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.plans import approx, boxstats, dimension, fact, metrics, plays, seasons
+from courtside.plans import approx, boxstats, dimension, fact, form, game_flow, linking, metrics, plays, seasons
 from courtside.sources.lake import parquet_scan
 
 
@@ -26,6 +26,10 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
     return fact.clean_boxscore(_boxscore(spark, root))
 
 
+def _game_facts(spark: SparkSession, root: str) -> DataFrame:
+    return fact.game_facts(_boxscore(spark, root))
+
+
 def _players(spark: SparkSession, root: str) -> DataFrame:
     return dimension.clean_players(_player_info(spark, root))
 
@@ -170,7 +174,7 @@ def player_points_median(spark: SparkSession, lake_root: str) -> DataFrame:
 def season_points_per_game(spark: SparkSession, lake_root: str) -> DataFrame:
     """Points per game per player and season."""
     games = parquet_scan(spark, lake_root, "games")
-    return seasons.season_points_per_game(_facts(spark, lake_root), games)
+    return seasons.season_points_per_game(_game_facts(spark, lake_root), games)
 
 
 def team_season_records(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -181,7 +185,7 @@ def team_season_records(spark: SparkSession, lake_root: str) -> DataFrame:
 def regular_season_split(spark: SparkSession, lake_root: str) -> DataFrame:
     """Points per game per player and season, regular season and playoffs apart."""
     games = parquet_scan(spark, lake_root, "games")
-    return seasons.season_points_per_game(_facts(spark, lake_root), games, split_regular=True)
+    return seasons.season_points_per_game(_game_facts(spark, lake_root), games, split_regular=True)
 
 
 def coach_team_records(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -199,17 +203,56 @@ def salary_per_point(spark: SparkSession, lake_root: str) -> DataFrame:
     """Salary, points and salary per point per player and season."""
     return plays.salary_per_point(
         parquet_scan(spark, lake_root, "salaries"),
-        _facts(spark, lake_root),
+        _game_facts(spark, lake_root),
         parquet_scan(spark, lake_root, "games"),
     )
 
 
 def period_scoring(spark: SparkSession, lake_root: str) -> DataFrame:
     """Points per side per period of each game, from play-by-play running scores."""
-    return plays.period_scoring(parquet_scan(spark, lake_root, "play_data"))
+    return game_flow.period_scoring(parquet_scan(spark, lake_root, "play_data"))
 
 
 def orphan_game_rows(spark: SparkSession, lake_root: str) -> DataFrame:
     """Box-score game ids that match no game, with their row counts."""
     games = parquet_scan(spark, lake_root, "games")
     return seasons.orphan_game_rows(_boxscore(spark, lake_root), games)
+
+
+def player_rollup(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The per-player table from which all four dashboard charts can be drawn."""
+    return metrics.player_rollup(player_boxstats(spark, lake_root))
+
+
+def play_scoring_runs(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The longest scoring run of each game."""
+    return game_flow.play_scoring_runs(parquet_scan(spark, lake_root, "play_data"))
+
+
+def win_chance_by_lead(spark: SparkSession, lake_root: str) -> DataFrame:
+    """How often the home side wins from a lead with some minutes left."""
+    return game_flow.win_chance_by_lead(parquet_scan(spark, lake_root, "play_data"), parquet_scan(spark, lake_root, "games"))
+
+
+def player_recent_form(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Each player's scoring game by game, with the last ten games' average and days of rest."""
+    return form.player_recent_form(_boxscore(spark, lake_root), parquet_scan(spark, lake_root, "games"))
+
+
+def team_strength_ratings(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Winning margins of teams, corrected for their opponents."""
+    return form.team_strength_ratings(parquet_scan(spark, lake_root, "games"))
+
+
+def link_player_biographies(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The biography that each box-score name means in each season."""
+    return linking.link_player_biographies(
+        _boxscore(spark, lake_root), parquet_scan(spark, lake_root, "games"), _player_info(spark, lake_root)
+    )
+
+
+def reconcile_game_scores(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Final scores against box scores and play-by-play, per game and side."""
+    return linking.reconcile_game_scores(
+        parquet_scan(spark, lake_root, "games"), _boxscore(spark, lake_root), parquet_scan(spark, lake_root, "play_data")
+    )

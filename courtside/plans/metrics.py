@@ -17,7 +17,7 @@ from courtside.functions import age_band
 from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, sized
 from courtside.operators.ranking import top_k, top_k_per_group
 from courtside.plans.boxstats import PLAYER_BOXSTATS_SQL
-from courtside.plans.schema import PLAYER_ATTRIBUTES, STAT_COLUMNS
+from courtside.plans.schema import STAT_COLUMNS
 from courtside.plans.sql_parts import with_tables
 
 
@@ -48,15 +48,20 @@ def player_summary(facts: DataFrame) -> DataFrame:
 
 
 def player_rollup(stats: DataFrame) -> DataFrame:
-    """Per-player totals of serving rows, carrying each player's attributes.
+    """The small per-player table behind the dashboard: scoring, shooting and career figures.
 
-    One row per player: the dashboard's per-player charts (points per game,
-    accuracy, career duration, age bands, points by age band) all read this
-    small table instead of the serving rows. The attributes come from the
-    dimension, so they are the same on every row of a player and grouping by
-    them adds no groups.
+    One row per player of the serving rows; all four charts can be drawn from
+    it. The attributes come from the dimension, so they are the same on every
+    row of a player and grouping by them adds no groups.
     """
-    return stats.groupBy("player", *PLAYER_ATTRIBUTES).agg(*_totals())
+    keys = ["player", "career_duration", "career_start_age", "career_end_age"]
+    totals = stats.groupBy(*keys).agg(
+        F.count("PTS").alias("games"), F.sum("PTS").alias("points"), F.sum("FG3").alias("made"), F.sum("FG3A").alias("attempted")
+    )
+    return totals.select(
+        "player", "games", "points", ratio("points", "games").alias("avg_points"),
+        "made", "attempted", ratio("made", "attempted").alias("accuracy"), *keys[1:],
+    )
 
 
 def with_attributes(

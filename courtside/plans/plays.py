@@ -1,8 +1,8 @@
-"""Play-by-play and salary views: shot profiles, scoring per period, salary per point."""
+"""Play-by-play and salary views: shot profiles and salary per point."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT
@@ -46,32 +46,6 @@ def shot_profile(play_data: DataFrame) -> DataFrame:
     return profile
 
 
-def period_scoring(play_data: DataFrame) -> DataFrame:
-    """Points each side scored in each period of each game.
-
-    Running scores only grow, so the highest score seen in a period is the
-    score at its end, whatever order the events arrive in or how often they
-    repeat. Events are first reduced to one row per (game, period) with
-    partial aggregation; the window that subtracts the previous period's score
-    then sees at most a handful of rows per game, however many events a game
-    has.
-    """
-    ends = play_data.groupBy("game_id", "period").agg(
-        F.max("homeScore").alias("home_score"), F.max("awayScore").alias("away_score")
-    )
-    w = Window.partitionBy("game_id").orderBy("period")
-
-    def scored_in_period(score: str) -> F.Column:
-        return F.col(score) - F.lag(score, 1, 0).over(w)
-
-    return ends.select(
-        "game_id",
-        "period",
-        scored_in_period("home_score").alias("home_points"),
-        scored_in_period("away_score").alias("away_points"),
-    )
-
-
 def parse_money(c: str) -> F.Column:
     """``'$1,234,000'`` -> 1234000; blank or unreadable text gives NULL."""
     digits = F.regexp_replace(F.col(c), r"[$,]", "")
@@ -145,13 +119,3 @@ LEFT JOIN season p ON p.player = s.player AND p.season = s.season
 """,
     season=SEASON_POINTS_PER_GAME_SQL,
 )
-
-PERIOD_SCORING_SQL = """
-SELECT game_id, period,
-       home_score - lag(home_score, 1, 0) OVER (PARTITION BY game_id ORDER BY period) AS home_points,
-       away_score - lag(away_score, 1, 0) OVER (PARTITION BY game_id ORDER BY period) AS away_points
-FROM (
-  SELECT game_id, period, max(homeScore) AS home_score, max(awayScore) AS away_score
-  FROM play_data GROUP BY game_id, period
-)
-"""

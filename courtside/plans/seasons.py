@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT, left_join, semi_or_anti
-from courtside.plans.fact import CLEAN_BOXSCORE_SQL
+from courtside.plans.fact import GAME_FACTS_SQL
 from courtside.plans.metrics import ratio
 from courtside.plans.sql_parts import with_tables
 
 
 def game_seasons(games: DataFrame) -> DataFrame:
-    """One row per game: its id (as the fact table types it) and season.
+    """One row per game: its full 64-bit id and season.
 
     Game ids are unique in the games table, so joining on them keeps the
     number of fact rows.
     """
     return games.select(
-        F.col("game_id").try_cast("int").alias("game_id"),
+        F.col("game_id").try_cast("bigint").alias("game_id"),
         F.col("seasonStartYear").try_cast("bigint").alias("season"),
         F.col("isRegular").try_cast("bigint").alias("regular"),
     )
@@ -34,7 +34,7 @@ def season_points_per_game(
     playoffs with ``split_regular``).
 
     Fact rows are tied to their game's season; rows whose game is unknown have
-    no season and are left out. Games play the dimension's part, so the join
+    no season and are left out. ``facts`` are those of ``game_facts``. Games play the dimension's part, so the join
     broadcasts them only when measured small.
     """
     scored = facts.select("game_id", "player", "PTS")
@@ -132,7 +132,7 @@ FROM clean_boxscore f JOIN games g ON f.game_id = g.game_id
 WHERE g.seasonStartYear IS NOT NULL
 GROUP BY f.player, g.seasonStartYear
 """,
-    clean_boxscore=CLEAN_BOXSCORE_SQL,
+    clean_boxscore=GAME_FACTS_SQL,
 )
 
 TEAM_SEASON_RECORDS_SQL = """
@@ -159,7 +159,7 @@ FROM clean_boxscore f JOIN games g ON f.game_id = g.game_id
 WHERE g.seasonStartYear IS NOT NULL
 GROUP BY f.player, g.seasonStartYear, g.isRegular
 """,
-    clean_boxscore=CLEAN_BOXSCORE_SQL,
+    clean_boxscore=GAME_FACTS_SQL,
 )
 
 COACH_TEAM_RECORDS_SQL = """

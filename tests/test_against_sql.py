@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from courtside.plans import boxstats, dimension, fact, jobs, metrics, plays, seasons
+from courtside.plans import boxstats, dimension, fact, game_flow, jobs, metrics, plays, seasons
 from tests.conftest import duck_over, normalised
 
 CASES = {
@@ -35,7 +35,7 @@ CASES = {
     "coach_team_records": seasons.COACH_TEAM_RECORDS_SQL,
     "shot_profile": plays.SHOT_PROFILE_SQL,
     "salary_per_point": plays.SALARY_PER_POINT_SQL,
-    "period_scoring": plays.PERIOD_SCORING_SQL,
+    "period_scoring": game_flow.PERIOD_SCORING_SQL,
     "orphan_game_rows": seasons.ORPHAN_GAME_ROWS_SQL,
 }
 
