@@ -25,10 +25,11 @@ from courtside.operators.joins import sized
 
 WINDOW = 50
 ANCHOR = 10
-#: Anchors with more different contexts than this are left to the windows.
-MAX_CONTEXTS = 500
+#: Anchors with more different contexts than this are left to the windows: an automaton takes about
+#: 50 KB a context, and the contexts of an anchor have to share one.
+MAX_CONTEXTS = 2_000
 #: Contexts that share an automaton, about.
-SHARD_CONTEXTS = 5_000
+SHARD_CONTEXTS = 2_000
 _BASE = 0xC2B2AE3D27D4EB4F
 STRETCHES = "doc_id long, start int, windows int, anchor long, context long"
 #: The windows of a context from ``low`` to before ``high`` first stand in document ``first``.
@@ -203,17 +204,18 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     anchors = contexts.groupBy("anchor").agg(F.count("*").alias("many"), F.min("place.doc_id").alias("low"), F.max("last").alias("high"))
     repeated = contexts.join(anchors.where("low < high").hint("shuffle_merge"), "anchor")
     repeated = stored(repeated.select("context", "anchor", "many", "place.start", "place.windows", F.col("place.doc_id").alias("first")), "contexts")
-    alone = repeated.where("many = 1").selectExpr("context", "0 low", "windows high", "first")
+    # Whatever else its windows stand in, a context is as a whole in its first document.
+    whole = repeated.where((F.col("many") == 1) | (F.col("many") > MAX_CONTEXTS)).selectExpr("context", "0 low", "windows high", "first")
 
     compared = stored(_with_words(repeated.where("many > 1"), docs), "contexts")
     few = compared.where(F.col("many") <= MAX_CONTEXTS)
     shards = 1 + few.count() // SHARD_CONTEXTS
     by_shard = few.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInPandas(compare_shard, FIRSTS)
     windows = _windows_of(compared.where(F.col("many") > MAX_CONTEXTS))
-    first = windows.groupBy("window").agg(F.min("first").alias("first"))
-    by_window = windows.drop("first").join(first.hint("shuffle_merge"), "window").selectExpr("context", "low", "low + 1 high", "first")
+    earlier = windows.groupBy("window").agg(F.min("first").alias("earlier")).hint("shuffle_merge")
+    by_window = windows.join(earlier, "window").where("earlier < first").selectExpr("context", "low", "low + 1 high", "earlier")
 
-    firsts = alone.union(by_shard).union(by_window).dropDuplicates(["context", "low", "high", "first"])
+    firsts = whole.union(by_shard).union(by_window).dropDuplicates(["context", "low", "high", "first"])
     covered = found.join(firsts.hint("shuffle_merge"), "context").where("first < doc_id")
     return covered.selectExpr("doc_id", "start + low start", f"start + high + {WINDOW - 1} end")
 
