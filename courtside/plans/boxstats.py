@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,20 @@ from courtside.plans.sql_parts import with_tables
 
 
 def join_players(
-    facts: DataFrame, players: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
+    facts: DataFrame,
+    players: DataFrame,
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Attach player attributes to every fact row by exact name; unmatched rows get NULLs.
 
     ``players`` is unique on ``player``, so the fact row count is kept. The
     dimension is broadcast when measured small, else the join shuffles with hot
-    names salted (see :func:`courtside.operators.left_join`).
+    names salted (see :func:`courtside.operators.left_join`). ``keep`` names
+    further fact columns to pass on.
     """
     joined = left_join(facts, players, "player", broadcast_limit=broadcast_limit)
-    return joined.select(*BOXSTATS_COLUMNS)
+    return joined.select(*BOXSTATS_COLUMNS, *keep)
 
 
 def player_boxstats(

@@ -19,10 +19,12 @@ from pyspark.sql import types as T
 
 from courtside.operators.joins import DEFAULT_BROADCAST_LIMIT
 from courtside.plans.boxstats import player_boxstats
+from courtside.plans.fact import clean_boxscore
 from courtside.plans.metrics import player_rollup
-from courtside.plans.schema import BOXSTATS_COLUMNS, LAKE_TABLES
+from courtside.plans.schema import BOXSTATS_COLUMNS, LAKE_TABLES, TYPED_TABLE_DDL
 from courtside.sources.csv import CSV_SUFFIX
 from courtside.sources.lake import ingest_tables, parquet_scan, require_inputs
+from courtside.sources.releases import current_release, publish_release
 from courtside.sources.sinks import (
     WAREHOUSE_TABLE_OPTIONS,
     jdbc_sink,
@@ -33,6 +35,9 @@ from courtside.sources.sinks import (
 )
 
 
+SERVING = "player_boxstats"
+
+
 def publish_boxstats(
     stats: DataFrame, target: str, mode: str = "error", compression: str | None = None
 ) -> None:
@@ -102,12 +107,28 @@ def load_boxstats_warehouse(
     load_to_warehouse(stats, target, mode="error")
     url, props = warehouse_connection(host, database, user, password)
     # Spark's first range query also takes the rows with a NULL game id.
-    low, high = stats.agg(F.min("game_id"), F.max("game_id")).first()
+    facts = clean_boxscore(parquet_scan(spark, lake_root, "boxscore"))
+    low, high = facts.agg(F.min("game_id"), F.max("game_id")).first()
     if low is None:
         return read_jdbc(spark, url, table, props, BOXSTATS_COLUMNS)
     return read_jdbc(spark, url, table, props, BOXSTATS_COLUMNS, "game_id", (low, high))
 
 
+def land_and_build(
+    spark: SparkSession,
+    src_root: str,
+    lake_root: str,
+    schemas: Mapping[str, T.StructType | str] | None = None,
+) -> DataFrame:
+    """Land the six raw CSV files, all of which must exist, and build the serving rows from them."""
+    names = [t + CSV_SUFFIX for t in LAKE_TABLES]
+    require_inputs(spark, [f"{src_root.rstrip('/')}/{n}" for n in names])
+    ingest_tables(spark, src_root, lake_root, names, schemas=schemas)
+    return player_boxstats(
+        parquet_scan(spark, lake_root, "boxscore"), parquet_scan(spark, lake_root, "player_info")
+    )
+
+
 def run_pipeline(
     spark: SparkSession,
     src_root: str,
@@ -124,12 +145,7 @@ def run_pipeline(
     dashboard charts read is written there too, from the published rows.
     Inputs are checked before anything is written.
     """
-    names = [t + CSV_SUFFIX for t in LAKE_TABLES]
-    require_inputs(spark, [f"{src_root.rstrip('/')}/{n}" for n in names])
-    ingest_tables(spark, src_root, lake_root, names, schemas=schemas)
-    stats = player_boxstats(
-        parquet_scan(spark, lake_root, "boxscore"), parquet_scan(spark, lake_root, "player_info")
-    )
+    stats = land_and_build(spark, src_root, lake_root, schemas)
     if isinstance(sink, WarehouseTarget):
         load_to_warehouse(stats, sink, mode=mode)
     else:
@@ -144,11 +160,19 @@ def monthly_refresh(
     src_root: str,
     lake_root: str,
     serving_path: str,
-    schemas: Mapping[str, T.StructType | str] | None = None,
+    schemas: Mapping[str, T.StructType | str] | None = TYPED_TABLE_DDL,
 ) -> DataFrame:
-    """The monthly run: the whole pipeline into the serving folder, replacing last month's copy.
+    """The monthly run: land the six files, rebuild the serving table and replace last month's.
 
-    Returns the serving folder read back.
+    The new copy is written beside the old one, which stays readable until the
+    new one is complete. ``schemas`` are the declared layouts of the typed
+    tables; None infers them with a second read. Returns the current copy.
     """
-    run_pipeline(spark, src_root, lake_root, serving_path, mode="overwrite", schemas=schemas)
-    return read_published(spark, serving_path)
+    stats = land_and_build(spark, src_root, lake_root, schemas)
+    publish_release(spark, serving_path, {SERVING: lambda path: publish_boxstats(stats, path, mode="overwrite")})
+    return read_serving(spark, serving_path)
+
+
+def read_serving(spark: SparkSession, serving_path: str, team: str | None = None) -> DataFrame:
+    """The serving rows of the last complete refresh into ``serving_path``."""
+    return read_published(spark, f"{current_release(spark, serving_path)}/{SERVING}", team)

@@ -88,10 +88,17 @@ RAW = {
         'Ada Stone*,1990,2003,G,"March 14, 1968"\n'
         'Ben Okafor,2001,2001,"F-C","July 4, 1982"\n'
     ),
-    "games.csv": "game_id,homeTeam,awayTeam,notes\n1,Red Foxes,Blue Herons,\n2,Blue Herons,Red Foxes,\"OT, late \"\"start\"\"\"\n",
+    "games.csv": (
+        "game_id,seasonStartYear,awayTeam,pointsAway,homeTeam,pointsHome,attendance,notes,startET,datetime,isRegular\n"
+        "1,2001,Blue Herons,90,Red Foxes,99,,,7:30p,2001-11-01T19:30:00,1\n"
+        '2,2001,Red Foxes,80,Blue Herons,81,12000,"OT, late ""start""",7:30p,2001-11-03T19:30:00,1\n'
+    ),
     "coaches.csv": "game_id,teamName,coachName,coachType\n1,Red Foxes,Kim Roe,Head Coach\n",
-    "play_data.csv": "game_id,period,clock,eventType\n1,1,11:42.0,shot\n1,5,0:01.0,foul\n",
-    "salaries.csv": "playerName,seasonStartYear,salary\nAda Stone,1999,\"$1,234,000\"\n",
+    "play_data.csv": (
+        "game_id,period,clock,team,playerName,eventType,description,awayScore,homeScore\n"
+        "1,1,11:42.0,Red Foxes,Ada Stone,shot,made,0,2\n1,5,0:01.0,,,foul,,90,99\n"
+    ),
+    "salaries.csv": 'playerName,seasonStartYear,salary,inflationAdjSalary\nAda Stone,1999,"$1,234,000",\n',
 }
 
 
@@ -109,10 +116,10 @@ def test_ingest_lands_every_row_and_column(spark, tmp_path):
     assert summary == {
         "boxscore": (5, 11),
         "player_info": (2, 5),
-        "games": (2, 4),
+        "games": (2, 11),
         "coaches": (1, 4),
-        "play_data": (2, 4),
-        "salaries": (1, 3),
+        "play_data": (2, 9),
+        "salaries": (1, 4),
     }
     box = spark.read.parquet(f"{lake}/boxscore.parquet")
     assert {t for _, t in box.dtypes} == {"string"}
@@ -160,14 +167,36 @@ def test_monthly_refresh_is_repeatable_and_restartable(spark, tmp_path):
     again = normalised(publish.monthly_refresh(spark, src, lake, serving).collect())
     assert again == first
     # Leftovers of an attempt stopped half way: a stray data file and a
-    # half-written temporary folder inside the serving copy.
-    stray = tmp_path / "serving" / "team=Red Foxes" / "part-99999-stray.snappy.parquet"
-    spark.createDataFrame([], spark.read.parquet(serving).schema).write.parquet(str(tmp_path / "x"))
-    (tmp_path / "serving" / "_temporary").mkdir()
-    stray.write_bytes((next((tmp_path / "x").glob("*.parquet"))).read_bytes())
+    # half-written temporary folder where the next copy is written.
+    free = tmp_path / "serving" / "a" / "player_boxstats"
+    current = tmp_path / "serving" / "b" / "player_boxstats" / "team=Red Foxes"
+    stray = free / "team=Red Foxes" / "part-99999-stray.snappy.parquet"
+    (free / "_temporary").mkdir()
+    stray.parent.mkdir()
+    stray.write_bytes(next(current.glob("*.parquet")).read_bytes())
+    assert normalised(publish.read_serving(spark, serving).collect()) == first
     restarted = normalised(publish.monthly_refresh(spark, src, lake, serving).collect())
     assert restarted == first
     assert not stray.exists()
+    assert not list((tmp_path / "serving" / "b").rglob("team=*"))
+
+
+def test_refresh_that_fails_midway_leaves_the_last_copy(spark, tmp_path, monkeypatch):
+    src = write_raw(tmp_path / "raw")
+    lake, serving = str(tmp_path / "lake"), str(tmp_path / "serving")
+    first = normalised(publish.monthly_refresh(spark, src, lake, serving).collect())
+    write = publish.publish_boxstats
+
+    def breaks_off(stats, path, mode):
+        write(stats.limit(1), path, mode)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(publish, "publish_boxstats", breaks_off)
+    with pytest.raises(OSError, match="disk full"):
+        publish.monthly_refresh(spark, src, lake, serving)
+    assert normalised(publish.read_serving(spark, serving).collect()) == first
+    monkeypatch.undo()
+    assert normalised(publish.monthly_refresh(spark, src, lake, serving).collect()) == first
 
 
 def test_monthly_refresh_missing_input_leaves_serving_copy(spark, tmp_path):
@@ -177,7 +206,7 @@ def test_monthly_refresh_missing_input_leaves_serving_copy(spark, tmp_path):
     (tmp_path / "raw" / "salaries.csv").unlink()
     with pytest.raises(AnalysisException):
         publish.monthly_refresh(spark, src, lake, serving)
-    assert normalised(read_published(spark, serving).collect()) == first
+    assert normalised(publish.read_serving(spark, serving).collect()) == first
 
 
 def test_declared_layouts_skip_inference_and_keep_types(spark, tmp_path):
