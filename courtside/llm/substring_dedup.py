@@ -211,7 +211,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     few = compared.where(F.col("many") <= MAX_CONTEXTS)
     shards = 1 + few.count() // SHARD_CONTEXTS
     by_shard = few.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInPandas(compare_shard, FIRSTS)
-    windows = _windows_of(compared.where(F.col("many") > MAX_CONTEXTS))
+    windows = stored(_windows_of(compared.where(F.col("many") > MAX_CONTEXTS)), "windows")
     earlier = windows.groupBy("window").agg(F.min("first").alias("earlier")).hint("shuffle_merge")
     by_window = windows.join(earlier, "window").where("earlier < first").selectExpr("context", "low", "low + 1 high", "earlier")
 
