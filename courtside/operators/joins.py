@@ -10,7 +10,7 @@ no single task receives a hot key's rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _ROW_OVERHEAD = 16
 _FIXED_WIDTH = 8
 _SALT = "__salt"
+_SALTS = "__salts"
 
 
 @dataclass(frozen=True)
@@ -61,42 +62,39 @@ def fits_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> bool:
     return measure(df).bytes <= limit
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    sample_fraction: float = 0.01,
-    min_share: float = 0.01,
-    seed: int = 17,
-) -> list:
-    """Keys holding at least ``min_share`` of a sample of ``df``'s rows.
+def hot_keys(df: DataFrame, key: str, tasks: int | None = None) -> dict:
+    """Keys that hold over half of a task's mean share of rows, and over how many salts to spread each.
 
-    Each returned key holds at least ``min_share`` of the sampled rows, so at
-    most ``1 / min_share`` keys can pass: the list has a proven bound whatever
-    the data size. Only the key column is read. The list only steers salting;
-    keys not in it are still joined exactly.
+    ``tasks`` is the number of shuffle partitions by default. One pass over the
+    key column keeps a bounded summary of frequent keys, so at most twice as
+    many keys as tasks come back. A key is cut into quarters of a task's mean
+    share. The counts are estimates, which only steer salting.
     """
-    sample = df.select(F.col(key).alias("k")).sample(fraction=sample_fraction, seed=seed)
-    total = sample.count()
-    if total == 0:
-        return []
-    threshold = max(1, math.ceil(min_share * total))
-    counts = sample.where(F.col("k").isNotNull()).groupBy("k").count()
-    return [r["k"] for r in counts.where(F.col("count") >= threshold).collect()]
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(2 * tasks, 100_000)
+    top = F.expr(f"approx_top_k(`{key}`, {most}, {min(10 * most + 100, 1_000_000)})").alias("top")
+    row = df.where(F.col(key).isNotNull()).agg(top, F.count(F.lit(1)).alias("rows")).first()
+    shares = {item["item"]: item["count"] / row["rows"] for item in row["top"] or ()}
+    return {k: math.ceil(4 * share * tasks) for k, share in shares.items() if 2 * share * tasks > 1}
 
 
-def salted_left_join(
-    fact: DataFrame, dim: DataFrame, key: str, hot: Sequence, buckets: int = 32
-) -> DataFrame:
-    """Left join on ``key`` with the ``hot`` keys' fact rows spread over ``buckets`` salts.
+def salted_left_join(fact: DataFrame, dim: DataFrame, key: str, hot: Mapping[object, int]) -> DataFrame:
+    """Left join on ``key`` with each ``hot`` key's fact rows spread over its number of salts.
 
-    Works on streaming fact rows too: the salt comes from a hash of each row,
-    and the dimension rows of hot keys are copied into every bucket.
+    Rows without a key match nothing and are spread over all tasks. Works on
+    streaming fact rows too: the salt comes from a hash of each row, and the
+    dimension row of a hot key is copied into each of its salts.
     """
-    is_hot = F.col(key).isin(list(hot))
-    fact_salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets)))
-    salted_fact = fact.withColumn(_SALT, F.coalesce(fact_salt, F.lit(0)).cast("int"))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.withColumn(_SALT, F.explode(copies)).hint("shuffle_merge")
+    spark = fact.sparkSession
+    schema = T.StructType([T.StructField(key, fact.schema[key].dataType), T.StructField(_SALTS, T.IntegerType())])
+    # At most twice as many rows as tasks, see hot_keys.
+    salts = F.broadcast(spark.createDataFrame(list(hot.items()), schema))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.when(F.col(key).isNull(), tasks).otherwise(F.coalesce(_SALTS, F.lit(1)))
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = fact.join(salts, key, "left").withColumn(_SALT, F.pmod(row_hash, spread).cast("int")).drop(_SALTS)
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce(_SALTS, F.lit(1)) - 1))
+    salted_dim = dim.join(salts, key, "left").withColumn(_SALT, copies).drop(_SALTS).hint("shuffle_merge")
     return salted_fact.join(salted_dim, [key, _SALT], "left").drop(_SALT)
 
 
@@ -105,24 +103,19 @@ def left_join(
     dim: DataFrame,
     on: str | Sequence[str],
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    salt_buckets: int = 32,
-    sample_fraction: float = 0.01,
-    hot_share: float = 0.01,
 ) -> DataFrame:
     """Left outer equi-join keeping every fact row; the key columns appear once.
 
     ``dim`` should be unique on ``on`` so that the fact row count is kept.
     Strategy: broadcast ``dim`` when it measures at most ``broadcast_limit``
     bytes; otherwise a sort-merge join in which hot keys of a single-column
-    key are salted over ``salt_buckets`` buckets.
+    key are salted, the more the larger their share of the rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dim, broadcast_limit):
         return fact.join(F.broadcast(dim), keys, "left")
     if len(keys) == 1:
-        hot = hot_keys(fact, keys[0], sample_fraction=sample_fraction, min_share=hot_share)
-        if hot:
-            return salted_left_join(fact, dim, keys[0], hot, salt_buckets)
+        return salted_left_join(fact, dim, keys[0], hot_keys(fact, keys[0]))
     # Spark's own estimate could still choose a broadcast; the measured size
     # said no, so ask for a shuffle join explicitly.
     return fact.join(dim.hint("shuffle_merge"), keys, "left")

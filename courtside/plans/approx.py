@@ -25,7 +25,8 @@ MEDIAN_ACCURACY = 10_000
 
 
 def approx_distinct(column: str, lg_k: int = SKETCH_LG_K):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
+    """Estimated number of distinct non-NULL values; the prefix makes an empty text count as one."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("-"), F.col(column)), lg_k))
 
 
 def approx_career_duration_distribution(rows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

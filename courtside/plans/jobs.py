@@ -153,12 +153,12 @@ def top_games_per_team(spark: SparkSession, lake_root: str, k: int = 10) -> Data
 
 def approx_career_duration_distribution(spark: SparkSession, lake_root: str) -> DataFrame:
     """Career-duration chart with sketched distinct counts."""
-    return approx.approx_career_duration_distribution(_attributed(spark, lake_root))
+    return approx.approx_career_duration_distribution(player_boxstats(spark, lake_root))
 
 
 def approx_age_breakdown(spark: SparkSession, lake_root: str, width: int = 5) -> DataFrame:
     """Start-age chart with sketched distinct counts."""
-    return approx.approx_age_breakdown(_attributed(spark, lake_root), "career_start_age", width)
+    return approx.approx_age_breakdown(player_boxstats(spark, lake_root), "career_start_age", width)
 
 
 def approx_team_distinct_players(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -10,9 +10,10 @@ loses or double-counts a row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtside.operators.joins import sized
@@ -24,19 +25,23 @@ from courtside.plans.fact import clean_boxscore
 
 def stream_player_metric(
     stream: DataFrame,
+    totals: Sequence[Column],
     finish: Callable[[DataFrame], DataFrame],
     out_dir: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain per-player totals of the streamed rows and write ``finish(totals)``."""
-    totals = metrics.player_summary(clean_boxscore(stream))
+    """Maintain ``totals`` per player over the streamed rows and write ``finish`` of them.
+
+    The state holds these totals and no others.
+    """
+    per_player = clean_boxscore(stream).groupBy("player").agg(*totals)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(out_dir)
 
     writer = (
-        totals.writeStream.outputMode("complete")
+        per_player.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )
@@ -49,16 +54,16 @@ def stream_avg_points_per_game(
     stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Points per game per player over every row streamed so far."""
-    return stream_player_metric(stream, metrics.points_per_game, out_dir, checkpoint, available_now)
+    totals = [F.count("PTS").alias("games"), F.sum("PTS").alias("points")]
+    return stream_player_metric(stream, totals, metrics.points_per_game, out_dir, checkpoint, available_now)
 
 
 def stream_three_point_accuracy(
     stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Three-point accuracy per player over every row streamed so far."""
-    return stream_player_metric(
-        stream, metrics.shooting_accuracy, out_dir, checkpoint, available_now
-    )
+    totals = [F.sum("FG3").alias("FG3"), F.sum("FG3A").alias("FG3A")]
+    return stream_player_metric(stream, totals, metrics.shooting_accuracy, out_dir, checkpoint, available_now)
 
 
 def stream_career_duration_distribution(
@@ -80,4 +85,4 @@ def stream_career_duration_distribution(
         seen = totals.select("player").join(players, "player", "inner")
         return metrics.career_duration_distribution(seen)
 
-    return stream_player_metric(stream, finish, out_dir, checkpoint, available_now)
+    return stream_player_metric(stream, [F.count(F.lit(1)).alias("rows")], finish, out_dir, checkpoint, available_now)

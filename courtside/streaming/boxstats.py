@@ -15,6 +15,9 @@ from courtside.plans.fact import clean_boxscore
 from courtside.plans.schema import BOXSTATS_COLUMNS
 from courtside.streaming.ingest import append_to_folder
 
+#: Stands in every team's box score, about a tenth of all rows.
+HOT_NAMES = ("Team Totals",)
+
 
 def stream_clean_boxscore(
     stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
@@ -31,24 +34,23 @@ def stream_boxstats_rows(
     stream: DataFrame,
     player_info: DataFrame,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    hot_names: Sequence[str] = (),
+    hot_names: Sequence[str] = HOT_NAMES,
 ) -> DataFrame:
     """Streamed fact rows joined to the player dimension, built once from ``player_info``.
 
     A stream-static left join keeps every streamed row. The dimension is
     broadcast when it measures small enough; otherwise the join shuffles, and
-    names known to be hot (``hot_names``, for example found with
-    :func:`courtside.operators.hot_keys` on the landed fact table) are salted.
+    the rows of ``hot_names`` are spread over all tasks. No player can hold a
+    large share of the rows, so the team totals are all there is by default.
     """
     facts = clean_boxscore(stream)
     # Built once at start; micro-batches reuse the stored rows.
     players = materialize(clean_players(player_info))
     if fits_broadcast(players, broadcast_limit):
         joined = facts.join(F.broadcast(players), "player", "left")
-    elif hot_names:
-        joined = salted_left_join(facts, players, "player", list(hot_names))
     else:
-        joined = facts.join(players.hint("shuffle_merge"), "player", "left")
+        tasks = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        joined = salted_left_join(facts, players, "player", dict.fromkeys(hot_names, tasks))
     return joined.select(*BOXSTATS_COLUMNS)
 
 
@@ -59,7 +61,7 @@ def stream_player_boxstats(
     checkpoint: str,
     available_now: bool = True,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    hot_names: Sequence[str] = (),
+    hot_names: Sequence[str] = HOT_NAMES,
 ) -> StreamingQuery:
     """Append the 17-column serving rows of arriving box scores, partitioned by team."""
     rows = stream_boxstats_rows(stream, player_info, broadcast_limit, hot_names)

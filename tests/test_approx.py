@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from courtside.plans import jobs
+from courtside.plans import approx, jobs
+from tests.conftest import plan_text
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -62,3 +63,15 @@ def test_median_is_an_own_value_near_the_lower_median(spark, folder):
         positions = [i + 1 for i, v in enumerate(values) if v == median]
         assert positions, (player, median)
         assert min(abs(p - target) for p in positions) <= 0.01 * n
+
+
+def test_empty_names_count_as_one(spark):
+    facts = spark.createDataFrame([("t", ""), ("t", ""), ("u", "a"), ("u", ""), ("v", None)], "team string, player string")
+    assert dict(approx.approx_team_distinct_players(facts).collect()) == {"t": 1, "u": 2, "v": 0}
+
+
+def test_sketched_charts_never_shuffle_rows_by_player(spark, sf001):
+    for job in (jobs.approx_career_duration_distribution, jobs.approx_age_breakdown):
+        plan = plan_text(job(spark, sf001), "simple")
+        # The one left builds the player dimension, which is broadcast.
+        assert plan.count("hashpartitioning(player") == 1 and "BroadcastHashJoin" in plan

@@ -28,17 +28,35 @@ def test_salted_shuffle_join_equals_broadcast_join(spark, tables):
     broadcast = boxstats.player_boxstats(box, info)
     shuffled = boxstats.player_boxstats(box, info, broadcast_limit=0)
     plan = plan_text(shuffled)
-    assert "BroadcastHashJoin" not in plan and "__salt" in plan
+    assert "SortMergeJoin" in plan and "__salt" in plan
     assert normalised(shuffled.collect()) == normalised(broadcast.collect())
 
 
 def test_hot_keys_finds_the_heavy_name_and_is_bounded(spark):
-    # Made-up rows: one name holds a third of them, the rest are all distinct.
-    rows = [("Team Totals",)] * 3000 + [(f"player {i}",) for i in range(6000)]
+    rows = [("Team Totals",)] * 300 + [(f"p{i}",) for i in range(700)]
     df = spark.createDataFrame(rows, "player string")
-    hot = hot_keys(df, "player", sample_fraction=0.5, min_share=0.01)
-    assert hot == ["Team Totals"]
-    assert len(hot_keys(df, "player", sample_fraction=1.0, min_share=0.25)) <= 4
+    assert hot_keys(df, "player", tasks=10) == {"Team Totals": 12}
+    assert len(hot_keys(df, "player", tasks=1000)) <= 2000
+    assert hot_keys(df.limit(0), "player") == {}
+
+
+@pytest.mark.parametrize("tasks", [64, 1000])
+def test_no_task_of_a_salted_join_stands_out(spark, tasks):
+    # Made-up rows: one name holds a tenth, another tenth has no name, the rest is spread thin.
+    name = F.when(F.col("id") % 10 == 0, "Team Totals").when(F.col("id") % 10 != 1, F.concat(F.lit("p"), F.col("id") % 90_001))
+    facts = spark.range(400_000).select(name.alias("player"), "id")
+    dim = facts.select("player").distinct().withColumn("attr", F.lit(1))
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", str(tasks))
+    try:
+        joined = left_join(facts, dim, "player", broadcast_limit=0)
+        sizes = [r["n"] for r in joined.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n")).collect()]
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 400_000
+    assert max(sizes) <= 3 * sorted(sizes)[len(sizes) // 2]
 
 
 def test_left_join_with_null_and_missing_keys(spark):
@@ -47,7 +65,7 @@ def test_left_join_with_null_and_missing_keys(spark):
     )
     dim = spark.createDataFrame([("a", 10), ("b", 20), ("c", 30)], "player string, attr int")
     for limit in (0, 1 << 20):
-        joined = left_join(facts, dim, "player", broadcast_limit=limit, sample_fraction=1.0, hot_share=0.3)
+        joined = left_join(facts, dim, "player", broadcast_limit=limit)
         got = sorted((tuple(r) for r in joined.collect()), key=repr)
         assert got == sorted([("a", 1, 10), ("a", 2, 10), ("b", 3, 20), (None, 4, None), ("zz", 5, None)], key=repr)
 
@@ -120,7 +138,7 @@ def test_a_name_with_a_third_of_the_rows_spreads_over_many_tasks(spark):
     previous = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = left_join(facts, dim, "player", broadcast_limit=0, sample_fraction=0.2)
+        joined = left_join(facts, dim, "player", broadcast_limit=0)
         spread = (
             joined.where(F.col("player") == "Team Totals")
             .groupBy(F.spark_partition_id().alias("task"))
