@@ -47,12 +47,13 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
+        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         (self.mark_id,) = self._batch([MARK])[0].ids
         self._forget()
 
     def _forget(self) -> None:
         self.numbers = _Numbering()
-        self.ids = np.zeros(0, np.uint32)
+        self.ids = np.zeros(0, self.kind)
         self.starts = np.zeros(1, np.int64)
 
     def _learn(self) -> None:
@@ -68,7 +69,7 @@ class WordEncoder:
             own = self._batch([new[i]])[0].ids
             flat = np.insert(flat, np.full(len(own), lengths[:i].sum()), np.array(own, np.uint32))
             lengths[i] = len(own)
-        self.ids = np.concatenate([self.ids, flat])
+        self.ids = np.concatenate([self.ids, flat.astype(self.kind)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
 
     def _batch(self, texts: list[str]) -> list:
@@ -94,7 +95,7 @@ class WordEncoder:
         text_ends = upto[np.cumsum(counts, dtype=np.int64)] if counts else np.zeros(0, np.int64)
         flat = self.ids[np.repeat(first - upto[:-1], lengths) + np.arange(upto[-1])]
         starts = np.concatenate([[0], text_ends + np.arange(1, len(counts) + 1)]).astype(np.int64)
-        return np.insert(flat, text_ends, np.uint32(end_id)), starts
+        return np.insert(flat, text_ends, self.kind(end_id)), starts
 
 
 @cache
