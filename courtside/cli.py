@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from courtside.plans import jobs, publish
+from courtside.plans.metrics import player_rollup
 from courtside.plans.schema import TYPED_TABLE_DDL
 from courtside.sources.lake import ingest_tables
 
@@ -39,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     land.add_argument("--sources", nargs="*", help="file names to land (default: the six tables)")
     land.add_argument("--declared-types", action="store_true", help=DECLARED_HELP)
 
-    refresh = sub.add_parser("refresh", help="land, rebuild and republish (overwrite)")
+    refresh = sub.add_parser("refresh", help="land, rebuild and replace the last copy once complete")
     refresh.add_argument("--src", required=True)
     refresh.add_argument("--lake", required=True)
     refresh.add_argument("--serving", required=True, help="serving folder")
@@ -76,15 +77,9 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
             truncate=False
         )
     elif args.command == "refresh":
-        publish.run_pipeline(
-            spark,
-            args.src,
-            args.lake,
-            args.serving,
-            mode="overwrite",
-            schemas=schemas,
-            rollup_path=args.rollup,
-        )
+        stats = publish.monthly_refresh(spark, args.src, args.lake, args.serving, schemas=schemas)
+        if args.rollup:
+            player_rollup(stats).write.mode("overwrite").parquet(args.rollup)
     elif args.command == "publish":
         publish.publish_boxstats_by_team(spark, args.lake, args.serving, mode=args.mode)
     elif args.command == "job":

@@ -3,8 +3,7 @@
 import pytest
 
 from courtside.cli import JOB_NAMES, run
-from courtside.plans import jobs
-from courtside.sources.sinks import read_published
+from courtside.plans import jobs, publish
 from tests.conftest import normalised
 from tests.test_publish import write_raw
 
@@ -19,7 +18,7 @@ def test_refresh_then_job(spark, tmp_path):
     lake, serving, out = (str(tmp_path / n) for n in ("lake", "serving", "out"))
     rollup = str(tmp_path / "rollup")
     run(spark, ["refresh", "--src", src, "--lake", lake, "--serving", serving, "--rollup", rollup])
-    assert read_published(spark, serving).count() == 4
+    assert publish.read_serving(spark, serving).count() == 4
     assert spark.read.parquet(rollup).count() == 3
     run(spark, ["job", "avg_points_per_game", "--lake", lake, "--out", out])
     expected = jobs.avg_points_per_game(spark, lake)
