@@ -12,8 +12,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,22 +35,24 @@ class Size:
     bytes: int
 
 
+def _width(value: Column, kind: T.DataType) -> Column:
+    """Data bytes of a value: text by its UTF-8 bytes, nested values by their parts, others eight."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + _FIXED_WIDTH
+    if isinstance(kind, T.StructType):
+        return reduce(add, [_width(value[f.name], f.dataType) for f in kind.fields], F.lit(_ROW_OVERHEAD).cast("bigint"))
+    if isinstance(kind, T.ArrayType):
+        parts = F.aggregate(value, F.lit(_ROW_OVERHEAD).cast("bigint"), lambda sum_, x: sum_ + _width(x, kind.elementType))
+        return F.coalesce(parts, F.lit(0))
+    return F.lit(_FIXED_WIDTH).cast("bigint")
+
+
 def measure(df: DataFrame) -> Size:
     """Row count and data bytes of ``df``, computed in one distributed aggregate.
 
-    Strings count their UTF-8 bytes, every other value eight bytes, plus a
-    per-row overhead; this is close to the size of the hashed relation a
-    broadcast join builds.
+    This is close to the size of the hashed relation a broadcast join builds.
     """
-    widths = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            widths.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + _FIXED_WIDTH)
-        else:
-            widths.append(F.lit(_FIXED_WIDTH))
-    row_bytes = F.lit(_ROW_OVERHEAD)
-    for w in widths:
-        row_bytes = row_bytes + w
+    row_bytes = _width(F.struct(*[F.col(f"`{c}`") for c in df.columns]), df.schema)
     row = df.agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
     ).first()

@@ -32,6 +32,11 @@ def test_salted_shuffle_join_equals_broadcast_join(spark, tables):
     assert normalised(shuffled.collect()) == normalised(broadcast.collect())
 
 
+def test_nested_values_are_measured_by_their_parts(spark):
+    df = spark.createDataFrame([(1, [("abc", 1)] * 100), (2, []), (3, None)], "id long, parts array<struct<s: string, n: int>>")
+    assert 100 * (3 + 8 + 8) < measure(df).bytes < 100 * 60
+
+
 def test_hot_keys_finds_the_heavy_name_and_is_bounded(spark):
     rows = [("Team Totals",)] * 300 + [(f"p{i}",) for i in range(700)]
     df = spark.createDataFrame(rows, "player string")
