@@ -243,7 +243,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((b" ".join(left).decode(), len(words), len(words) - len(left)))
             yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed"]).assign(doc_id=frame["doc_id"].astype("Int64").array)
 
-    joined = docs.select("doc_id", "text").join(sized(stored(spans, "spans")), "doc_id", "left")
+    joined = docs.select("doc_id", "text").join(spans.hint("shuffle_merge"), "doc_id", "left")
     return joined.mapInPandas(cleaned, "text string, n_words long, n_removed long, doc_id long").select("doc_id", "text", "n_words", "n_removed")
 
 
