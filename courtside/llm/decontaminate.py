@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from courtside.llm.token_files import text_batches
 from courtside.llm.words import BY_LETTERS, number_words
 
-#: (words in a window, distance between windows of a document); an item takes the largest that it can hold anywhere.
+#: (words in a window, distance between windows of a document); an item takes the largest of which ``FITTING`` fit in any copy of it.
 WINDOWS = ((4, 1), (8, 3), (12, 4), (18, 6), (27, 8), (40, 12))
+#: A single window is lost too easily to an edit inside it.
+FITTING = 3
 MIN_WORDS = 5
 #: Edits allowed, in parts of an item's words.
 MAX_EDITS = 0.2
@@ -81,7 +83,9 @@ class ItemIndex:
         cut = [words[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
         kept = [i for i, item in enumerate(cut) if len(item) >= MIN_WORDS]
         index = cls([ids[i] for i in kept], [cut[i] for i in kept], {})
-        sizes = [max((w for w, step in WINDOWS if w + step - 1 <= len(item)), default=WINDOWS[0][0]) for item in index.items]
+        # All edits of a copy may be missing words.
+        shortest = [len(item) - int(MAX_EDITS * len(item)) for item in index.items]
+        sizes = [max((w for w, step in WINDOWS if w + FITTING * step - 1 <= n), default=WINDOWS[0][0]) for n in shortest]
         for width, step in WINDOWS:
             own = [i for i, size in enumerate(sizes) if size == width]
             if not own:

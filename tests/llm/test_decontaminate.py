@@ -46,6 +46,21 @@ def test_edited_items_are_found(edited, recall):
     assert all(t == i for t, i in found)
 
 
+@pytest.mark.parametrize("words", [6, 10, 15, 23, 34, 51, 62, 93])
+def test_items_of_every_length_are_found_at_the_edit_limit(words):
+    items = [prose(words) for _ in range(150)]
+    index = ItemIndex.of(list(range(len(items))), [" ".join(i) for i in items])
+    for edit in ("", "another"):
+        texts = []
+        for n, item in enumerate(items):
+            changed = list(item)
+            for place in rng.choice(words, words // 5, replace=False):
+                changed[place] = edit
+            texts.append(" ".join([*prose(40 + n % 12), *changed, *prose(30)]))
+        found = {(t, i) for t, i, *_ in index.search(texts)}
+        assert np.mean([(i, i) in found for i in range(len(items))]) >= 0.85
+
+
 def test_odd_rows_and_benchmarks(spark, odd_docs, no_docs):
     item = "The cat sat on the mat, and looked at the moon."
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, ""), (None, item), (10, "one")], "item_id long, text string")
