@@ -8,6 +8,7 @@ import bz2
 import gzip
 import re
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -26,9 +27,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: Runs are matched whole, so a run this long is the same as a long enough run.
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-URL_RUN = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-ESCAPE_RUN = re.compile(r"(?:[^\s\\]*(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}))+[^\s\\]*")
 ESCAPE_PART = re.compile(r"\\u([Dd][89ABab][0-9A-Fa-f]{2})\\u([Dd][C-Fc-f][0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 #: First bytes of a compressed layer, and what unpacks it.
@@ -38,7 +37,7 @@ SPANS = "array<struct<kind: string, start: int, end: int, depth: int>>"
 
 
 class Layer(NamedTuple):
-    """A decoded stretch; ``starts`` and ``ends`` say where each character stands in the outermost text."""
+    """A decoded text or stretch of one; ``starts`` and ``ends`` say where each character stands in the outermost text."""
 
     text: str
     starts: np.ndarray
@@ -55,17 +54,18 @@ def find_plain(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("hex", *m.span()) for m in HEX.finditer(text))
 
 
-def _spliced(run: re.Match, part: re.Pattern, decode: Callable[[re.Match], str]) -> Layer:
-    """A run with its encoded parts decoded; a part's characters all stand for the whole part."""
-    text, starts, ends, at = [], [], [], run.start()
-    for m in part.finditer(run.string, *run.span()):
-        plain, new = range(at, m.start()), decode(m)
-        text += [run.string[at : m.start()], new]
-        starts += [*plain, *[m.start()] * len(new)]
-        ends += [*(i + 1 for i in plain), *[m.end()] * len(new)]
+def _spliced(text: str, part: re.Pattern, decode: Callable[[re.Match], str]) -> Iterator[Layer]:
+    """All of ``text`` with its encoded parts decoded, if it has any; a part's characters all stand for the whole part."""
+    pieces, starts, ends, at = [], [], [], 0
+    for m in part.finditer(text):
+        plain, new = np.arange(at, m.start()), decode(m)
+        pieces += [text[at : m.start()], new]
+        starts += [plain, np.full(len(new), m.start())]
+        ends += [plain + 1, np.full(len(new), m.end())]
         at = m.end()
-    rest = range(at, run.end())
-    return Layer("".join([*text, run.string[at : run.end()]]), np.array([*starts, *rest]), np.array([*ends, *(i + 1 for i in rest)]))
+    if pieces:
+        rest = np.arange(at, len(text))
+        yield Layer("".join([*pieces, text[at:]]), np.concatenate([*starts, rest]), np.concatenate([*ends, rest + 1]))
 
 
 def _escape(m: re.Match) -> str:
@@ -106,11 +106,11 @@ def _from_base64(run: re.Match) -> Layer | None:
 
 
 def unwrap(text: str) -> Iterator[Layer]:
-    """Every stretch of ``text`` that an encoding hides, decoded once."""
+    """``text`` with its URL parts decoded, with its escapes decoded, and every stretch that base64 hides."""
     if "%" in text:
-        yield from (_spliced(run, URL_PART, lambda m: bytes.fromhex(m[0].replace("%", "")).decode(errors="replace")) for run in URL_RUN.finditer(text))
+        yield from _spliced(text, URL_PART, lambda m: bytes.fromhex(m[0].replace("%", "")).decode(errors="replace"))
     if "\\u" in text or "\\x" in text:
-        yield from (_spliced(run, ESCAPE_PART, _escape) for run in ESCAPE_RUN.finditer(text))
+        yield from _spliced(text, ESCAPE_PART, _escape)
     yield from filter(None, map(_from_base64, BASE64_RUN.finditer(text)))
 
 
@@ -119,21 +119,24 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
 
     Depth is the number of encodings around a secret; its span is that of the
     characters that encode it in ``text``. Decoded layers wait in a worklist
-    and are searched and unwrapped in turn. A layer that repeats one around it
-    ends there. A null text has no secrets.
+    and are searched and unwrapped in turn, each once however many ways lead to
+    it. A null text has no secrets.
     """
     found: dict[tuple[str, int, int], int] = {}
-    work: list[tuple[Layer | None, str, tuple[str, ...]]] = [(None, text or "", ())]
+    work: deque[tuple[Layer | None, str, int]] = deque([(None, text or "", 0)])
+    seen: set[tuple[str, bytes, bytes]] = set()
     while work:
-        layer, content, around = work.pop()
+        layer, content, depth = work.popleft()
         for kind, start, end in find_plain(content):
             at = (start, end) if layer is None else (int(layer.starts[start]), int(layer.ends[end - 1]))
-            found[kind, *at] = min(len(around), found.get((kind, *at), len(around)))
+            found.setdefault((kind, *at), depth)
         for inner in unwrap(content):
-            if inner.text != content and inner.text not in around:
-                if layer is not None:
-                    inner = Layer(inner.text, layer.starts[inner.starts], layer.ends[inner.ends - 1])
-                work.append((inner, inner.text, (*around, content)))
+            if layer is not None:
+                inner = Layer(inner.text, layer.starts[inner.starts], layer.ends[inner.ends - 1])
+            key = (inner.text, inner.starts.tobytes(), inner.ends.tobytes())
+            if key not in seen:
+                seen.add(key)
+                work.append((inner, inner.text, depth + 1))
     return sorted(((*span, depth) for span, depth in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -48,6 +48,15 @@ def test_nested_secrets_map_to_the_text_that_encodes_them(encoded, depth):
     assert "abcdef123456" not in mask_secrets(text) and not [s for s in find_secrets(mask_secrets(text)) if s[3] == depth]
 
 
+@pytest.mark.parametrize("quote", ["%22", "\\u0022", "\\x22"])
+def test_blanks_do_not_split_encoded_secrets(quote):
+    # Made up for this test.
+    text = f"a {quote}password{quote}: {quote}hunter22{quote} b"
+    [(kind, start, end, depth)] = find_secrets(text)
+    assert (kind, text[start:end], depth) == ("assign", f"password{quote}: {quote}hunter22", 1)
+    assert mask_secrets(text) == f"a {quote}<assign>{quote} b"
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     assert all(r[0] == [] for r in odd_docs.select(secret_spans(odd_docs["text"])).collect())
     assert sorted(redact_secrets(odd_docs).collect(), key=repr) == sorted(odd_docs.collect(), key=repr)
