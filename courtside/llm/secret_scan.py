@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import gzip
 import re
@@ -29,9 +28,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE_PART = re.compile(r"\\u([Dd][89ABab][0-9A-Fa-f]{2})\\u([Dd][C-Fc-f][0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-#: First bytes of a compressed layer, and what unpacks it.
-UNPACK = {b"\x1f\x8b": gzip.decompress, b"\x78\x01": zlib.decompress, b"\x78\x9c": zlib.decompress, b"\x78\xda": zlib.decompress, b"BZh": bz2.decompress}
+#: The shortest secret has 12 characters, which base64 writes as 16.
+BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: First two bytes of a compressed layer, and what unpacks it; zlib's name the window size and the level.
+UNPACK = {b"\x1f\x8b": gzip.decompress, b"BZ": bz2.decompress} | {
+    bytes((first, second)): zlib.decompress for first in range(0x08, 0x80, 0x10) for second in range(256) if (first << 8 | second) % 31 == 0
+}
 
 SPANS = "array<struct<kind: string, start: int, end: int, depth: int>>"
 
@@ -76,30 +78,34 @@ def _escape(m: re.Match) -> str:
 
 
 def _unpacked(data: bytes) -> tuple[bytes, bool]:
-    """``data`` after its compression, if it has one, and whether it had."""
-    for first, unpack in UNPACK.items():
-        if data.startswith(first):
-            try:
-                return unpack(data), True
-            except (OSError, EOFError, ValueError, zlib.error):
-                break
-    return data, False
+    """``data`` after all its compressions, if it has any, and whether it had."""
+    seen = [data]
+    while unpack := UNPACK.get(seen[-1][:2]):
+        try:
+            inner = unpack(seen[-1])
+        except (OSError, EOFError, ValueError, zlib.error):
+            break
+        # Some data unpacks to itself.
+        if inner in seen:
+            break
+        seen.append(inner)
+    return seen[-1], len(seen) > 1
 
 
 def _from_base64(run: re.Match) -> Layer | None:
-    """The text in a base64 run, through a compressed layer too; None if there is none."""
+    """The text in a base64 run, through compressed layers too; None if there is none."""
     body = run[0].rstrip("=").translate({45: 43, 95: 47})
     body = body[: len(body) - (len(body) % 4 == 1)]
+    data, packed = _unpacked(base64.b64decode(body + "=" * (-len(body) % 4)))
     try:
-        data, packed = _unpacked(base64.b64decode(body + "=" * (-len(body) % 4)))
         text = data.decode()
-    except (binascii.Error, UnicodeDecodeError):
+    except UnicodeDecodeError:
         return None
-    if not text or not all(c.isprintable() or c in "\t\r\n" for c in text):
+    if not text:
         return None
     if packed:
         return Layer(text, np.full(len(text), run.start()), np.full(len(text), run.end()))
-    sizes = np.array([len(c.encode()) for c in text])
+    sizes = np.ones(len(text), int) if len(text) == len(data) else np.array([len(c.encode()) for c in text])
     upto = np.cumsum(sizes)
     starts = run.start() + (upto - sizes) * 8 // 6
     return Layer(text, starts, np.minimum(run.end(), run.start() + -(-upto * 8 // 6)))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import base64
 import gzip
 import urllib.parse
+import zlib
 
 import pytest
 
@@ -57,6 +58,21 @@ def test_blanks_do_not_split_encoded_secrets(quote):
     assert mask_secrets(text) == f"a {quote}<assign>{quote} b"
 
 
+@pytest.mark.parametrize(
+    "data",
+    [
+        b"token=abcdef",
+        *(zlib.compress(SECRET.encode(), level) for level in (1, 3, 6, 9)),
+        gzip.compress(zlib.compress(SECRET.encode())),
+        f"a\u00a0b\x00 {SECRET}".encode(),
+    ],
+)
+def test_short_packed_and_unprintable_layers_are_opened(data):
+    encoded = base64.b64encode(data).decode()
+    [(kind, start, end, depth)] = find_secrets(f"before {encoded} after")
+    assert (kind, depth) == ("assign", 1) and 7 <= start < end <= 7 + len(encoded)
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     assert all(r[0] == [] for r in odd_docs.select(secret_spans(odd_docs["text"])).collect())
     assert sorted(redact_secrets(odd_docs).collect(), key=repr) == sorted(odd_docs.collect(), key=repr)
