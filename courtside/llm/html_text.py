@@ -121,9 +121,9 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     A path's occurrence vector says how often it opens on each page of the
     host. Paths with one vector form a class. Vectors are compared by the sum
     of a hash of each page and count, so no task ever sees a whole host. The
-    class that opens once on the most pages is the frame of the template; all
-    other classes repeat or are optional inside it. Of the frame's slots, the
-    one with the most text that no mark sets aside is the main one.
+    class that holds the main container of the most pages is the frame of the
+    template, so that a few odd pages do not decide for their host. Of the
+    frame's slots, the one that is the main container most often is taken.
     """
 
     def parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,10 +138,10 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
     found = pages.select("host", F.coalesce("page_id", F.lit(-1)).alias("page_id"), "html").mapInPandas(parts, PARTS)
     vector = F.sum(F.xxhash64("page_id", "times").cast("decimal(38,0)")).alias("vector")
-    paths = found.groupBy("host", "path").agg(vector, F.count("*").alias("pages"), F.max("times").alias("times"), F.sum("chars").alias("chars"))
+    paths = found.groupBy("host", "path").agg(vector, F.count("*").alias("pages"), F.max("times").alias("times"), F.sum("chars").alias("chars"), F.count_if(F.col("chars") > 0).alias("mains"))
     members = Window.partitionBy("host", "vector")
-    classed = paths.withColumns({"members": F.count("*").over(members), "held": F.sum("chars").over(members)})
-    frame = Window.partitionBy("host").orderBy((F.col("times") == 1).desc(), (F.col("held") > 0).desc(), F.desc("pages"), F.desc("members"), F.desc("chars"), "path")
+    classed = paths.withColumns({"members": F.count("*").over(members), "held": F.sum("mains").over(members)})
+    frame = Window.partitionBy("host").orderBy(F.desc("held"), (F.col("times") == 1).desc(), F.desc("pages"), F.desc("members"), F.desc("mains"), F.desc("chars"), "path")
     return classed.withColumn("place", F.row_number().over(frame)).where("place = 1 AND chars > 0").select("host", "path")
 
 

@@ -28,6 +28,12 @@ def test_template_is_the_slot_that_most_pages_have(spark):
     assert [tuple(r) for r in found] == [("h", "/html/body/div.page/div.content")]
 
 
+def test_an_odd_page_does_not_widen_its_host(spark):
+    rows = [(i, "http://h/", PAGE.format(n=i).replace('class="ad top"', "")) for i in range(5)] + [(9, "http://h/", "<html><body>Not found</body></html>")]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: expected(i) for i in range(5)}, 9: "Not found"}
+
+
 def test_plain_text_is_its_own_article():
     assert main_text("just &quot;text&quot;", None) == 'just "text"'
 
