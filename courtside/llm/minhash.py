@@ -21,7 +21,7 @@ from courtside.llm.components import connected_components
 from courtside.llm.scratch import stored
 from courtside.llm.token_files import text_batches
 from courtside.llm.words import BY_WHITE_SPACE, number_words
-from courtside.operators.joins import left_join
+from courtside.operators.joins import left_join, semi_or_anti
 
 SHINGLE_WORDS = 3
 #: Documents link if this percentage of their shingles is common to both. Below 85 the sketches would have to be longer.
@@ -165,7 +165,7 @@ def similar_links(sets: DataFrame, percent: int = MIN_PERCENT, short_list: int =
 
     probable = stored(_probable(pairs, sketches), "pairs")
     ends = probable.select(F.explode(F.array("a", "b")).alias("node")).union(long.select("node")).distinct()
-    needed = stored(sets.join(ends.hint("shuffle_merge"), "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
+    needed = stored(semi_or_anti(sets, stored(ends, "nodes"), "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
     links = stored(_confirmed(probable, needed, percent), "links")
     groups = stored(connected_components(links), "groups")
 
