@@ -36,7 +36,9 @@ MAX_WORDS = 500_000
 #: Words that live in one part, and the words from which the parts are laid out. The result does not depend on them.
 PART_WORDS = 20_000
 SAMPLE_WORDS = 50_000
-LEAF_WORDS = 24
+LEAF_WORDS = 32
+BLOCK = 10_000
+NO_BOUND = 1 << 30
 
 
 def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -80,62 +82,81 @@ def _halves(points: np.ndarray) -> tuple[int, int] | None:
 
 
 @dataclass
-class Parts:
-    """Boxes that fill the space of letter counts."""
+class Tree:
+    """A k-d tree whose leaves are numbered boxes that fill the space of letter counts."""
 
-    low: np.ndarray
-    high: np.ndarray
+    #: A leaf's number, or column and value of a split, the column's bounds there, and the trees up to the value and beyond.
+    root: int | tuple
+    leaves: int
 
     @classmethod
-    def of(cls, points: np.ndarray, many: int) -> Parts:
+    def of(cls, points: np.ndarray, many: int) -> Tree:
         """About ``many`` boxes with as many of ``points`` each."""
-        width = len(LETTERS) + 1
-        todo = [(points, np.zeros(width, np.int32), np.full(width, np.iinfo(np.int32).max // 2, np.int32))]
-        done = []
-        while todo:
-            own, low, high = todo.pop()
+        leaves = 0
+
+        def grown(own: np.ndarray, bounds: dict[int, tuple[int, int]]) -> int | tuple:
+            nonlocal leaves
             split = _halves(own) if len(own) * many > len(points) else None
             if split is None:
-                done.append((low, high))
-                continue
+                leaves += 1
+                return leaves - 1
             column, value = split
-            left, right = high.copy(), low.copy()
-            left[column], right[column] = value, value + 1
+            low, high = bounds.get(column, (0, NO_BOUND))
             below = own[:, column] <= value
-            todo += [(own[below], low, left), (own[~below], right, high)]
-        return cls(np.array([d[0] for d in done]), np.array([d[1] for d in done]))
-
-    def reached(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(point, part, whether it lies there) for every part with room for a word one edit away and no longer."""
-        found = []
-        for part, (low, high) in enumerate(zip(self.low, self.high, strict=True)):
-            away = np.maximum(low - points, 0) + np.maximum(points - high, 0)
-            near = np.flatnonzero((away[:, 1:].sum(axis=1) <= 2) & (points[:, 0] >= low[0]) & (away[:, 0] <= 1))
-            found.append((near, np.full(len(near), part), away[near].sum(axis=1) == 0))
+            sides = (below, (low, value)), (~below, (value + 1, high))
+            return column, value, low, high, *(grown(own[side], bounds | {column: bound}) for side, bound in sides)
+
+        return cls(grown(points, {}), leaves)
+
+    def reached(self, points: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(point, leaf, how far it is outside) for every leaf with room within ``distance`` of a point."""
+        todo, found = [(self.root, np.arange(len(points)), np.zeros(len(points), np.int32))], []
+        while todo:
+            node, rows, away = todo.pop()
+            if not isinstance(node, tuple):
+                found.append((rows, np.full(len(rows), node), away))
+                continue
+            column, value, low, high, below, above = node
+            at = points[rows, column]
+            for side, more in (
+                (below, np.maximum(at - value, 0) - np.maximum(at - high, 0)),
+                (above, np.maximum(value + 1 - at, 0) - np.maximum(low - at, 0)),
+            ):
+                near = away + more <= distance
+                todo.append((side, rows[near], (away + more)[near]))
         return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
-def within(index: np.ndarray, asked: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """All rows of ``index`` and ``asked`` whose sums of differences are at most ``distance``.
+def _unary(points: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Counts of up to ``most`` as bits, so that two rows differ in as many bits as the sum of their differences."""
+    bits = np.concatenate([points[:, [c]] > np.arange(n) for c, n in enumerate(most) if n], axis=1)
+    packed = np.packbits(bits, axis=1)
+    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
 
-    The rows of ``asked`` go down a k-d tree over ``index`` together, each into the branches whose box it can reach.
-    """
-    todo, left, right = [(np.arange(len(index)), np.arange(len(asked)))], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    while todo:
-        own, rows = todo.pop()
-        low, high = index[own].min(axis=0), index[own].max(axis=0)
-        points = asked[rows]
-        near = (np.maximum(low - points, 0) + np.maximum(points - high, 0)).sum(axis=1) <= distance
-        rows, points = rows[near], points[near]
-        split = _halves(index[own]) if len(own) > LEAF_WORDS and len(rows) else None
-        if split:
-            below = index[own, split[0]] <= split[1]
-            todo += [(own[below], rows), (own[~below], rows)]
-            continue
-        for i in own if len(rows) else ():
-            hit = rows[np.abs(points - index[i]).sum(axis=1) <= distance]
-            left.append(np.full(len(hit), i))
-            right.append(hit)
+
+def within(index: np.ndarray, asked: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """All rows of ``index`` and ``asked`` whose sums of differences are at most ``distance``."""
+    tree = Tree.of(index, -(-len(index) // LEAF_WORDS))
+    most = np.maximum(index.max(axis=0), asked.max(axis=0))
+    index_bits, asked_bits = _unary(index, most), _unary(asked, most)
+    sides = []
+    for points, reach in ((index, 0), (asked, distance)):
+        rows, leaf, _ = tree.reached(points, reach)
+        order = np.argsort(leaf, kind="stable")
+        sides.append((rows[order], np.searchsorted(leaf[order], np.arange(tree.leaves + 1))))
+    (own, own_at), (other, other_at) = sides
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for leaf in range(tree.leaves):
+        rows = own[own_at[leaf] : own_at[leaf + 1]]
+        others = other[other_at[leaf] : other_at[leaf + 1]]
+        for start in range(0, len(others), BLOCK):
+            near = others[start : start + BLOCK]
+            away = np.zeros((len(rows), len(near)), np.int32)
+            for part in range(index_bits.shape[1]):
+                away += np.bitwise_count(index_bits[rows, part][:, None] ^ asked_bits[near, part])
+            i, j = np.nonzero(away <= distance)
+            left.append(rows[i])
+            right.append(near[j])
     return np.concatenate(left), np.concatenate(right)
 
 
@@ -158,13 +179,14 @@ def near_words(words: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
     sample = words.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).toPandas()
     if not len(sample):
         return words.sparkSession.createDataFrame([], "a string, b string")
-    parts = Parts.of(letter_counts(sample["word"].tolist()), -(-words.count() // part_words))
+    parts = Tree.of(letter_counts(sample["word"].tolist()), -(-words.count() // part_words))
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                row, part, home = parts.reached(letter_counts(frame["word"].tolist()))
-                yield pd.DataFrame({"word": frame["word"].to_numpy()[row], "part": part, "home": home})
+                # The length is one of the counts, so a longer word is two away as well.
+                row, part, away = parts.reached(letter_counts(frame["word"].tolist()), 2)
+                yield pd.DataFrame({"word": frame["word"].to_numpy()[row], "part": part, "home": away == 0})
 
     def pairs(frame: pd.DataFrame) -> pd.DataFrame:
         texts, home = frame["word"].to_numpy(), frame["home"].to_numpy(bool)
