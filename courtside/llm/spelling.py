@@ -26,7 +26,6 @@ from courtside.llm.token_files import text_batches
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
 WORD = re.compile(f"[{LETTERS}]+")
-LOWER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 MIN_LETTERS = 6
 MIN_COUNT = 5
 #: A variant's form occurs at least so many times as often.
@@ -47,7 +46,7 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
     def counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[str] = Counter()
         for frame in text_batches(frames):
-            found.update(WORD.findall("\n".join(frame["text"].fillna("")).translate(LOWER)))
+            found.update(WORD.findall("\n".join(frame["text"].fillna("")).encode().lower().decode()))
             if len(found) > MAX_WORDS:
                 yield pd.DataFrame(found.items(), columns=["word", "n"])
                 found.clear()
@@ -134,8 +133,8 @@ def _unary(points: np.ndarray, most: np.ndarray) -> np.ndarray:
     return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
 
 
-def within(index: np.ndarray, asked: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """All rows of ``index`` and ``asked`` whose sums of differences are at most ``distance``."""
+def within(index: np.ndarray, asked: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All rows of ``index`` and ``asked`` whose sums of differences are at most ``distance``, some at a time."""
     tree = Tree.of(index, -(-len(index) // LEAF_WORDS))
     most = np.maximum(index.max(axis=0), asked.max(axis=0))
     index_bits, asked_bits = _unary(index, most), _unary(asked, most)
@@ -145,7 +144,6 @@ def within(index: np.ndarray, asked: np.ndarray, distance: int) -> tuple[np.ndar
         order = np.argsort(leaf, kind="stable")
         sides.append((rows[order], np.searchsorted(leaf[order], np.arange(tree.leaves + 1))))
     (own, own_at), (other, other_at) = sides
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for leaf in range(tree.leaves):
         rows = own[own_at[leaf] : own_at[leaf + 1]]
         others = other[other_at[leaf] : other_at[leaf + 1]]
@@ -155,12 +153,10 @@ def within(index: np.ndarray, asked: np.ndarray, distance: int) -> tuple[np.ndar
             for part in range(index_bits.shape[1]):
                 away += np.bitwise_count(index_bits[rows, part][:, None] ^ asked_bits[near, part])
             i, j = np.nonzero(away <= distance)
-            left.append(rows[i])
-            right.append(near[j])
-    return np.concatenate(left), np.concatenate(right)
+            yield rows[i], near[j]
 
 
-def _codes(words: np.ndarray) -> np.ndarray:
+def _letters(words: np.ndarray) -> np.ndarray:
     """Words of one length as rows of letters."""
     return np.frombuffer("".join(words).encode("latin-1"), np.uint8).reshape(len(words), -1)
 
@@ -192,22 +188,22 @@ def near_words(words: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
         texts, home = frame["word"].to_numpy(), frame["home"].to_numpy(bool)
         sizes = np.array([len(w) for w in texts])
         counts = letter_counts(texts.tolist())[:, 1:]
-        found = [pd.DataFrame({"a": [], "b": []}, dtype=object)]
+        found = [(texts[:0], texts[:0])]
         for size in np.unique(sizes[home]):
             own = np.flatnonzero(home & (sizes == size))
             for longer in (0, 1):
                 other = np.flatnonzero(sizes == size + longer)
                 if not len(other):
                     continue
-                i, j = within(counts[own], counts[other], 2 - longer)
-                a, b = texts[own[i]], texts[other[j]]
-                if longer == 0:
-                    once = a < b
-                    a, b = a[once], b[once]
-                if len(a):
-                    kept = one_edit(_codes(a), _codes(b))
-                    found.append(pd.DataFrame({"a": a[kept], "b": b[kept]}))
-        return pd.concat(found)
+                short, long = _letters(texts[own]), _letters(texts[other])
+                for i, j in within(counts[own], counts[other], 2 - longer):
+                    near = one_edit(short[i], long[j])
+                    a, b = texts[own[i[near]]], texts[other[j[near]]]
+                    # Words of one length meet twice.
+                    once = a < b if longer == 0 else np.ones(len(a), bool)
+                    found.append((a[once], b[once]))
+        a, b = map(np.concatenate, zip(*found, strict=True))
+        return pd.DataFrame({"a": a, "b": b})
 
     placed = words.select("word").mapInPandas(place, "word string, part long, home boolean")
     return placed.groupBy("part").applyInPandas(pairs, "a string, b string")
