@@ -178,9 +178,11 @@ def _subtree_sums(nodes: DataFrame, paths: DataFrame) -> DataFrame:
 
     def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for path, top, saved, leaves in zip(frame["path"], frame["top"], frame["saved"], frame["leaves"], strict=True):
-                below = np.cumsum(saved[::-1])[::-1]
-                yield pd.DataFrame({"node": path, "n_leaves": leaves, "saved_tokens": np.concatenate([np.full(top, below[0]), below])})
+            below = [np.cumsum(saved[::-1])[::-1] for saved in frame["saved"]]
+            whole = [part for top, own in zip(frame["top"], below, strict=True) for part in (np.full(top, own[0]), own)]
+            steps = frame["path"].str.len()
+            if len(frame):
+                yield pd.DataFrame({"node": np.concatenate(frame["path"]), "n_leaves": np.repeat(frame["leaves"], steps), "saved_tokens": np.concatenate(whole)})
 
     rows = owned.select("conv_id", "top", F.col("owned.saved").alias("saved"), "leaves").join(paths.select("conv_id", "path").hint("shuffle_merge"), "conv_id")
     each = rows.select("path", "top", "saved", "leaves").mapInPandas(sums, "node string, n_leaves long, saved_tokens long")

@@ -23,27 +23,31 @@ from pyspark.sql import functions as F
 from courtside.llm.token_files import text_batches
 from courtside.llm.words import BY_LETTERS, number_words
 
-#: (words in a window, distance between windows of a document); an item takes the largest of which ``FITTING`` fit in any copy of it.
-WINDOWS = ((4, 1), (8, 3), (12, 4), (18, 6), (27, 8), (40, 12))
-#: A single window is lost too easily to an edit inside it.
+#: (words in a window, distance between windows of a document, samples, places in each); an item takes the last of which
+#: ``FITTING`` fit in any copy of it. The first is for items of up to four words, which have to stand there unchanged. The
+#: second is for other items too short for ``FITTING`` windows: one edit leaves only two places alike for certain.
+WINDOWS = ((1, 1, 1, 1), (4, 1, 24, 2), (4, 1, 16, 4), (8, 3, 16, 4), (12, 4, 16, 4), (18, 6, 16, 4), (27, 8, 16, 4), (40, 12, 16, 4))
 FITTING = 3
 MIN_WORDS = 5
 #: Edits allowed, in parts of an item's words.
 MAX_EDITS = 0.2
-SAMPLES = 16
-PLACES = 4
-#: Benchmark text that is sent to all executors at once; more is searched for in several passes.
-MAX_BYTES = 16 << 20
+#: Bytes of index that are sent to all executors at once; a larger benchmark is searched for in several passes.
+MAX_BYTES = 64 << 20
+#: About so many of them for a byte of text.
+INDEX_BYTES = 40
 FILTER_BITS = 20
+#: A place takes so many bits of a number; items may start before the first word.
+PLACE_BITS = 40
+FIRST_PLACE = 1 << PLACE_BITS - 1
 LEAKS = "doc_id long, item_id long, first_word long, edits int, item_words int"
 
 
-def _keys(words: np.ndarray, starts: np.ndarray, width: int) -> Iterator[np.ndarray]:
+def _keys(words: np.ndarray, starts: np.ndarray, width: int, samples: int, many: int) -> Iterator[np.ndarray]:
     """For each sample a number per window, equal if the walks through the windows wrote the same words there."""
     steps = width * 8 // 5
     rng = np.random.default_rng(width)
-    places = [set(rng.choice(steps, PLACES, replace=False).tolist()) for _ in range(SAMPLES)]
-    keys = np.zeros((SAMPLES, len(starts)), np.uint64)
+    places = [set(rng.choice(steps, many, replace=False).tolist()) for _ in range(samples)]
+    keys = np.zeros((samples, len(starts)), np.uint64)
     at = starts.copy()
     for step in range(steps):
         read = words[at]
@@ -74,20 +78,22 @@ class ItemIndex:
 
     ids: list[int]
     items: list[np.ndarray]
-    #: Per window size: its distance, and per sample the sorted keys with item and offset of their windows.
-    samples: dict[int, tuple[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]]
+    #: Per entry of ``WINDOWS`` and sample the sorted keys with item and offset of their windows.
+    samples: dict[tuple[int, int, int, int], list[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
     @classmethod
-    def of(cls, ids: list[int], texts: list[str | None]) -> ItemIndex:
+    def of(cls, ids: list[int], texts: list[str | None], min_words: int = MIN_WORDS) -> ItemIndex:
         words, starts = number_words(texts, BY_LETTERS)
         cut = [words[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
-        kept = [i for i, item in enumerate(cut) if len(item) >= MIN_WORDS]
+        kept = [i for i, item in enumerate(cut) if len(item) >= max(min_words, 1)]
         index = cls([ids[i] for i in kept], [cut[i] for i in kept], {})
         # All edits of a copy may be missing words.
         shortest = [len(item) - int(MAX_EDITS * len(item)) for item in index.items]
-        sizes = [max((w for w, step in WINDOWS if w + FITTING * step - 1 <= n), default=WINDOWS[0][0]) for n in shortest]
-        for width, step in WINDOWS:
-            own = [i for i, size in enumerate(sizes) if size == width]
+        few = [WINDOWS[len(item) > WINDOWS[1][0]] for item in index.items]
+        taken = [max((w for w in WINDOWS[2:] if w[0] + FITTING * w[1] - 1 <= n), default=least) for n, least in zip(shortest, few, strict=True)]
+        for window in WINDOWS:
+            width = window[0]
+            own = [i for i, size in enumerate(taken) if size == window]
             if not own:
                 continue
             flat, at, item, offset = [], [], [], []
@@ -100,44 +106,48 @@ class ItemIndex:
                 flat += [index.items[i], np.zeros(width, np.uint64)]
                 total += len(index.items[i]) + width
             found = []
-            for key in _keys(np.concatenate(flat), np.concatenate(at), width):
+            for key in _keys(np.concatenate(flat), np.concatenate(at), width, *window[2:]):
                 order = np.argsort(key, kind="stable")
                 found.append((key[order], np.array(item)[order], np.array(offset)[order]))
-            index.samples[width] = (step, found)
+            index.samples[window] = found
         return index
 
-    def candidates(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """(item, place where it would start) of all windows that agree with one of an item in some sample."""
-        found = [np.zeros((0, 2), np.int64)]
-        for width, (step, samples) in self.samples.items():
+    def candidates(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Item and place where it would start, by item, of all windows that agree with one of an item in some sample."""
+        found = [np.zeros(0, np.int64)]
+        for (width, step, *sampling), samples in self.samples.items():
             at = np.concatenate([np.arange(a, b, step) for a, b in zip(starts[:-1], starts[1:], strict=True)] or [np.zeros(0, np.int64)])
-            for key, (keys, item, offset) in zip(_keys(words, at, width), samples, strict=True):
+            for key, (keys, item, offset) in zip(_keys(words, at, width, *sampling), samples, strict=True):
                 seen = np.zeros(1 << FILTER_BITS, bool)
                 seen[keys >> np.uint64(64 - FILTER_BITS)] = True
                 maybe = np.flatnonzero(seen[key >> np.uint64(64 - FILTER_BITS)])
                 low, high = np.searchsorted(keys, key[maybe], "left"), np.searchsorted(keys, key[maybe], "right")
                 many = high - low
                 hit = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-                found.append(np.stack([item[hit], np.repeat(at[maybe], many) - offset[hit]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+                # Item and place in one number, which sorts much faster than pairs.
+                found.append((item[hit] << PLACE_BITS) + np.repeat(at[maybe], many) - offset[hit] + FIRST_PLACE)
+        pairs = np.unique(np.concatenate(found))
+        return pairs >> PLACE_BITS, (pairs & (1 << PLACE_BITS) - 1) - FIRST_PLACE
 
     def search(self, texts: list[str | None]) -> list[tuple[int, int, int, int, int]]:
         """(text, item id, first word, edits, item's words) of each item in each text, at its best place."""
-        numbers, bounds = number_words(texts, BY_LETTERS)
+        numbers, text_bounds = number_words(texts, BY_LETTERS)
         # Empty places after each text end the walks there.
         room = WINDOWS[-1][0]
-        words = np.insert(numbers, np.repeat(bounds[1:], room), np.uint64(0))
-        starts = bounds[:-1] + room * np.arange(len(texts))
-        found = self.candidates(words, np.append(starts, len(words)))
+        words = np.insert(numbers, np.repeat(text_bounds[1:], room), np.uint64(0))
+        starts = text_bounds[:-1] + room * np.arange(len(texts))
+        items, found = self.candidates(words, np.append(starts, len(words)))
+        bounds = np.append(np.flatnonzero(np.diff(items, prepend=-1)), len(items))
         leaks: dict[tuple[int, int], tuple[int, int]] = {}
-        for i in np.unique(found[:, 0]):
+        for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+            i = items[first]
             item = self.items[i]
             allowed = int(MAX_EDITS * len(item))
-            places = found[found[:, 0] == i, 1]
+            places = found[first:last]
             text = np.searchsorted(starts, places + len(item) // 2, "right") - 1
             reach = np.arange(-allowed, len(item) + allowed)
             near = np.clip(places[:, None] + reach, 0, len(words) - 1)
-            inside = (near >= starts[text][:, None]) & (near < (starts + np.diff(bounds))[text][:, None])
+            inside = (near >= starts[text][:, None]) & (near < (starts + np.diff(text_bounds))[text][:, None])
             edits = edit_distances(item, np.where(inside, words[near], np.uint64(0)))
             for t, place, n in zip(text.tolist(), places.tolist(), edits.tolist(), strict=True):
                 if n <= allowed:
@@ -146,24 +156,24 @@ class ItemIndex:
         return [(t, self.ids[i], place, n, len(self.items[i])) for (t, i), (n, place) in sorted(leaks.items())]
 
 
-def _indexes(benchmark: DataFrame, max_bytes: int) -> Iterator[Broadcast]:
-    """The items of ``benchmark`` on all executors, in parts of about ``max_bytes``."""
+def _indexes(benchmark: DataFrame, max_bytes: int, min_words: int) -> Iterator[Broadcast]:
+    """The items of ``benchmark`` on all executors, in parts whose index takes about ``max_bytes``."""
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    passes = 1 + size // max_bytes
+    passes = 1 + INDEX_BYTES * size // max_bytes
     for n in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).orderBy("item_id", "text").collect()
-        yield items.sparkSession.sparkContext.broadcast(ItemIndex.of([r["item_id"] for r in rows], [r["text"] for r in rows]))
+        yield items.sparkSession.sparkContext.broadcast(ItemIndex.of([r["item_id"] for r in rows], [r["text"] for r in rows], min_words))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, max_bytes: int = MAX_BYTES, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per document and benchmark item that stands in it with at most a fifth of its words edited.
 
     Reads ``doc_id`` and ``text`` of ``docs`` and ``item_id`` and ``text`` of
     ``benchmark``. Only letters and digits count, A-Z in either case. Null and
-    empty texts hold nothing, and items of under five words are too common to
-    tell a leak. Repeated rows are searched each. ``first_word`` is about where
-    the best copy starts. A benchmark of over ``max_bytes`` is searched for in
+    empty texts hold nothing, and items of under ``min_words`` words are too
+    common to tell a leak; with 1 all are searched for. Repeated rows are searched each. ``first_word`` is about where
+    the best copy starts. A benchmark whose index takes over ``max_bytes`` is searched for in
     several passes over the documents, so that executors never hold it whole.
     """
 
@@ -177,10 +187,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_bytes: int = MAX_BYTES
 
         return docs.select("doc_id", "text").mapInPandas(leaks, LEAKS)
 
-    return reduce(DataFrame.union, map(search, _indexes(benchmark, max_bytes)))
+    return reduce(DataFrame.union, map(search, _indexes(benchmark, max_bytes, min_words)))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, max_bytes: int = MAX_BYTES, min_words: int = MIN_WORDS) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_leaks`` finds no item."""
 
     def clean(index: Broadcast) -> Column:
@@ -194,7 +204,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, max_bytes: int = MAX_BY
 
         return F.pandas_udf(kept, "boolean")("text")
 
-    return reduce(lambda rows, index: rows.where(clean(index)), _indexes(benchmark, max_bytes), docs)
+    return reduce(lambda rows, index: rows.where(clean(index)), _indexes(benchmark, max_bytes, min_words), docs)
 
 
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

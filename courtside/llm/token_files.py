@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.elias_fano import EliasFano
+from courtside.llm.scratch import stored
 from courtside.llm.tokens import tokenizer_path, word_encoder
 from courtside.operators.materialize import scratch_folder
 
@@ -52,6 +53,21 @@ def text_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
+def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    """(doc_id, id_bytes, ids): every row's token ids, ``id_bytes`` bytes each, encoded where the row is read."""
+
+    def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = word_encoder(vocabulary)
+        width = np.dtype(encoder.kind).itemsize
+        for frame in text_batches(frames):
+            ids, starts = encoder.encode(frame["text"].tolist(), end_id)
+            data = ids.astype(f"<u{width}").tobytes()
+            cut = [data[width * a : width * b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64").array, "id_bytes": width, "ids": cut})
+
+    return docs.select("doc_id", "text").mapInPandas(encoded, "doc_id long, id_bytes int, ids binary")
+
+
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int, ids_per_file: int = IDS_PER_FILE) -> None:
     """Encode ``doc_id`` and ``text`` of every row and write the files into ``folder``.
 
@@ -61,27 +77,29 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """
 
     def files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, partition, number = word_encoder(vocabulary), TaskContext.get().partitionId(), 0
+        partition, number = TaskContext.get().partitionId(), 0
         docs_in, ids_in, ends, total = [], [], [0], 0
 
         def packed() -> pd.DataFrame:
             data = pack_file(partition, number, docs_in, np.array(ends), np.concatenate(ids_in))
             return pd.DataFrame({"data": [data]})
 
-        for frame in text_batches(frames):
-            ids, starts = encoder.encode(frame["text"].tolist(), end_id)
-            docs_in += [None if pd.isna(d) else int(d) for d in frame["doc_id"]]
-            ids_in.append(ids)
-            ends += (starts[1:] + total).tolist()
-            total += len(ids)
-            if total >= ids_per_file:
-                yield packed()
-                number += 1
-                docs_in, ids_in, ends, total = [], [], [0], 0
+        for frame in frames:
+            for doc_id, width, ids in zip(frame["doc_id"].astype("Int64"), frame["id_bytes"], frame["ids"], strict=True):
+                docs_in.append(None if pd.isna(doc_id) else int(doc_id))
+                ids_in.append(np.frombuffer(ids, f"<u{width}"))
+                total += len(ids_in[-1])
+                ends.append(total)
+                if total >= ids_per_file:
+                    yield packed()
+                    number += 1
+                    docs_in, ids_in, ends, total = [], [], [0], 0
         if docs_in:
             yield packed()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange(F.col("doc_id")).sortWithinPartitions("doc_id")
+    # Stored first, as ordering by range reads its input twice. Ids take half the room of texts.
+    encoded = stored(encode_documents(docs, vocabulary, end_id), "token-ids")
+    ordered = encoded.repartitionByRange(F.col("doc_id")).sortWithinPartitions("doc_id")
     # A text row is written byte for byte, so one row per file gives binary files on any store.
     data = ordered.mapInPandas(files, "data binary").select(F.col("data").cast("string"))
     data.write.option("maxRecordsPerFile", 1).text(folder)

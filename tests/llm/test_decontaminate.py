@@ -46,7 +46,7 @@ def test_edited_items_are_found(edited, recall):
     assert all(t == i for t, i in found)
 
 
-@pytest.mark.parametrize("words", [6, 10, 15, 23, 34, 51, 62, 93])
+@pytest.mark.parametrize("words", [5, 6, 7, 10, 15, 23, 34, 51, 62, 93])
 def test_items_of_every_length_are_found_at_the_edit_limit(words):
     items = [prose(words) for _ in range(150)]
     index = ItemIndex.of(list(range(len(items))), [" ".join(i) for i in items])
@@ -58,15 +58,23 @@ def test_items_of_every_length_are_found_at_the_edit_limit(words):
                 changed[place] = edit
             texts.append(" ".join([*prose(40 + n % 12), *changed, *prose(30)]))
         found = {(t, i) for t, i, *_ in index.search(texts)}
-        assert np.mean([(i, i) in found for i in range(len(items))]) >= 0.85
+        assert np.mean([(i, i) in found for i in range(len(items))]) >= 0.9
 
 
 def test_odd_rows_and_benchmarks(spark, odd_docs, no_docs):
     item = "The cat sat on the mat, and looked at the moon."
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, ""), (None, item), (10, "one")], "item_id long, text string")
-    for limit in (1 << 20, 20):
+    for limit in (1 << 20, 800):
         found = find_leaks(odd_docs, benchmark, limit).collect()
         assert sorted((r["doc_id"], r["item_id"], r["first_word"], r["edits"]) for r in found) == [(1, 7, 0, 0), (1, 7, 0, 0), (5, 7, 0, 0)]
         kept = without_leaks(odd_docs, benchmark, limit)
         assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 2, 3, 4, 6, 7]
     assert find_leaks(no_docs, benchmark).count() == find_leaks(odd_docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_of_few_words_are_found_on_request():
+    items = ["one", "two words", "four words of text", "five words make an item"]
+    texts = ["Only one.", "here two words stand", "two other words", "all four words of text", "four words of a text", "five words make an item"]
+    found = [(t, i) for t, i, *_ in ItemIndex.of([0, 1, 2, 3], items, min_words=1).search(texts)]
+    assert found == [(0, 0), (1, 1), (3, 2), (5, 3)]
+    assert [(t, i) for t, i, *_ in ItemIndex.of([0, 1, 2, 3], items).search(texts)] == [(5, 3)]
