@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import base64
 import gzip
+import time
+import tracemalloc
 import urllib.parse
 import zlib
 
@@ -65,6 +67,8 @@ def test_blanks_do_not_split_encoded_secrets(quote):
         *(zlib.compress(SECRET.encode(), level) for level in (1, 3, 6, 9)),
         gzip.compress(zlib.compress(SECRET.encode())),
         f"a\u00a0b\x00 {SECRET}".encode(),
+        f"BZ {SECRET}".encode(),
+        gzip.compress(f"BZ {SECRET}".encode()),
     ],
 )
 def test_short_packed_and_unprintable_layers_are_opened(data):
@@ -73,6 +77,24 @@ def test_short_packed_and_unprintable_layers_are_opened(data):
     assert (kind, depth) == ("assign", 1) and 7 <= start < end <= 7 + len(encoded)
 
 
+def test_texts_that_unpack_to_very_long_ones():
+    # Made up for this test.
+    inner = b"x, " * 15_000_000 + SECRET.encode() + b", y" * 1_000_000
+    text = base64.b64encode(gzip.compress(inner)).decode()
+    tracemalloc.start()
+    assert [s[0] for s in find_secrets(text)] == ["assign"]
+    assert tracemalloc.get_traced_memory()[1] < 500 << 20
+    tracemalloc.stop()
+
+
+def test_deeply_nested_escapes_in_long_texts():
+    # Made up for this test.
+    text = "prose, " * 30_000 + f"password%{'25' * 2_000}3Dhunter22, " + "prose, " * 500
+    start = time.process_time()
+    assert [s[3] for s in find_secrets(text) if s[0] == "assign"] == [2_001]
+    assert time.process_time() - start < 5
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     assert all(r[0] == [] for r in odd_docs.select(secret_spans(odd_docs["text"])).collect())
     assert sorted(redact_secrets(odd_docs).collect(), key=repr) == sorted(odd_docs.collect(), key=repr)
