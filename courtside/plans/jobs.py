@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.plans import approx, boxstats, dimension, fact, form, game_flow, linking, metrics, plays, seasons
+from courtside.plans import approx, boxstats, dimension, fact, form, game_flow, linking, metrics, player_value, plays, seasons
 from courtside.sources.lake import parquet_scan
 
 
@@ -256,3 +256,13 @@ def reconcile_game_scores(spark: SparkSession, lake_root: str) -> DataFrame:
     return linking.reconcile_game_scores(
         parquet_scan(spark, lake_root, "games"), _boxscore(spark, lake_root), parquet_scan(spark, lake_root, "play_data")
     )
+
+
+def adjusted_plus_minus(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Players' effect on the winning margin, corrected for team-mates and opponents."""
+    return player_value.adjusted_plus_minus(_boxscore(spark, lake_root), parquet_scan(spark, lake_root, "games"))
+
+
+def career_scoring_phases(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The phases of each career in which scoring stayed on one level."""
+    return player_value.career_scoring_phases(_boxscore(spark, lake_root), parquet_scan(spark, lake_root, "games"))
