@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.elias_fano import EliasFano
-from courtside.llm.scratch import stored
 from courtside.llm.tokens import tokenizer_path, word_encoder
 from courtside.operators.materialize import scratch_folder
 
 IDS_PER_FILE = 8_000_000
 HEADER = "partition long, number long, n_null long, id_bytes long, n_ids long"
 BATCH_CHARS = 2_000_000
+DOCUMENTS_PER_RANGE = 5_000
 
 
 def pack_file(partition: int, number: int, doc_ids: list[int | None], starts: np.ndarray, ids: np.ndarray) -> bytes:
@@ -53,8 +53,21 @@ def text_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """(doc_id, id_bytes, ids): every row's token ids, ``id_bytes`` bytes each, encoded where the row is read."""
+def document_bounds(docs: DataFrame) -> np.ndarray:
+    """The last ``doc_id`` of each range but the last, with about as many documents in each; only the ids are read."""
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(tasks, 1 + docs.count() // DOCUMENTS_PER_RANGE)
+    if ranges == 1:
+        return np.zeros(0, np.int64)
+    shares = [i / ranges for i in range(1, ranges)]
+    return np.array(docs.agg(F.percentile_approx("doc_id", shares, 100 * ranges)).first()[0] or [], np.int64)
+
+
+def encode_documents(docs: DataFrame, vocabulary: str, end_id: int, bounds: np.ndarray) -> DataFrame:
+    """(doc_id, range, id_bytes, ids): every row's token ids, ``id_bytes`` bytes each, encoded where the row is read.
+
+    ``range`` numbers the ranges of ``doc_id`` that ``bounds`` part; rows without one are in the first.
+    """
 
     def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(vocabulary)
@@ -63,9 +76,11 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame
             ids, starts = encoder.encode(frame["text"].tolist(), end_id)
             data = ids.astype(f"<u{width}").tobytes()
             cut = [data[width * a : width * b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64").array, "id_bytes": width, "ids": cut})
+            doc_id = frame["doc_id"].astype("Int64")
+            part = np.where(doc_id.isna(), 0, np.searchsorted(bounds, doc_id.fillna(0).to_numpy(np.int64)))
+            yield pd.DataFrame({"doc_id": doc_id.array, "range": part, "id_bytes": width, "ids": cut})
 
-    return docs.select("doc_id", "text").mapInPandas(encoded, "doc_id long, id_bytes int, ids binary")
+    return docs.select("doc_id", "text").mapInPandas(encoded, "doc_id long, range int, id_bytes int, ids binary")
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int, ids_per_file: int = IDS_PER_FILE) -> None:
@@ -97,9 +112,10 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         if docs_in:
             yield packed()
 
-    # Stored first, as ordering by range reads its input twice. Ids take half the room of texts.
-    encoded = stored(encode_documents(docs, vocabulary, end_id), "token-ids")
-    ordered = encoded.repartitionByRange(F.col("doc_id")).sortWithinPartitions("doc_id")
+    # Ids take half the room of texts in the shuffle, which brings each range of documents to one task.
+    bounds = document_bounds(docs)
+    encoded = encode_documents(docs, vocabulary, end_id, bounds)
+    ordered = encoded.repartitionById(len(bounds) + 1, F.col("range")).sortWithinPartitions("doc_id")
     # A text row is written byte for byte, so one row per file gives binary files on any store.
     data = ordered.mapInPandas(files, "data binary").select(F.col("data").cast("string"))
     data.write.option("maxRecordsPerFile", 1).text(folder)

@@ -3,11 +3,13 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from courtside.llm.elias_fano import EliasFano
+from courtside.llm import token_files
 from courtside.llm.token_files import read_token_files, write_token_files
 from courtside.llm.tokens import WordEncoder, tokenizer_path
 from courtside.operators.materialize import scratch_folder
@@ -41,7 +43,9 @@ def test_elias_fano_takes_a_few_bits_a_boundary():
     assert len(EliasFano.of(values).to_bytes()) * 8 < 14 * len(values)
 
 
-def test_files_hold_all_documents_in_order(spark, odd_docs):
+@pytest.mark.parametrize("per_range", [5_000, 2])
+def test_files_hold_all_documents_in_order(spark, odd_docs, monkeypatch, per_range):
+    monkeypatch.setattr(token_files, "DOCUMENTS_PER_RANGE", per_range)
     folder = scratch_folder(spark, "ids")
     write_token_files(odd_docs, folder, tokenizer_path(), end_id=1, ids_per_file=10)
     found = sorted(read_token_files(spark, folder).collect(), key=lambda r: r["start"])
