@@ -5,21 +5,27 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.scratch import stored
-from courtside.operators.joins import sized
+from courtside.operators.joins import left_join
 
+#: An element's attributes. A quoted value may hold ``>``; a quote that is never closed is an ordinary character.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|iframe|svg|select|button)\b.*?(?:</\1\s*>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|$)",
+    rf"<!--.*?(?:-->|$)|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>"
+    r"|<(script|style|noscript|template|textarea|iframe|svg|select|button)(?=[\s/>]).*?(?:</\1\s*>|$)"
+    rf"|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})(?:>|$)",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements that do not end a block of text.
 INLINE = frozenset(
@@ -32,11 +38,16 @@ ASIDE = frozenset(
     "head nav navbar navigation menu header banner masthead footer aside sidebar form ad ads advert adverts advertisement sponsor sponsored promo notice notices"
     " cookie cookies consent popup modal newsletter subscribe comment comments respond reply replies related share social breadcrumb breadcrumbs widget dialog".split()
 )
+#: Words that say nothing about the content beside a word of ``ASIDE``, as in "ad-slot".
+LAYOUT = frozenset("area articles bar block bottom box container group inner item items left links list posts right section signup site slot top unit wrap wrapper".split())
 ARTICLE = frozenset(("article", "main"))
 #: Part of a host's text that the main element of a page without an article has to hold.
 MOST = 0.8
+#: Text belongs to a host's template if it stands in this share of its pages, and in this many.
+REPEATED_SHARE = 0.8
+REPEATED_PAGES = 3
 
-PARTS = "host string, path string, page_id long, times int, chars long"
+PARTS = "host string, path string, text long, page long, times int, chars long"
 
 
 class Block(NamedTuple):
@@ -47,8 +58,12 @@ class Block(NamedTuple):
 
 
 def _container(name: str, attributes: str) -> str:
-    words = [w for m in NAMES.finditer(attributes) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())]
-    return ".".join([name, *words])
+    """An element with its classes and role, and with its id if it is a container: other ids are link targets."""
+    names = []
+    for kind, *values in NAMES.findall(attributes):
+        if kind.lower() != "id" or name in CONTAINERS:
+            names += ["-".join(re.findall(r"[A-Z]?[a-z]+|[A-Z]+", n)).lower() for n in "".join(values).split()]
+    return ".".join([name, *filter(None, names)])
 
 
 def read_page(page: str | None) -> tuple[list[Block], Counter]:
@@ -89,9 +104,23 @@ def read_page(page: str | None) -> tuple[list[Block], Counter]:
     return blocks, opened
 
 
+def _marked(name: str) -> bool:
+    words = set(name.split("-"))
+    return bool(words & ASIDE) and words <= ASIDE | LAYOUT
+
+
+@lru_cache(100_000)
 def is_aside(path: str, below: str = "") -> bool:
-    """Whether a container between ``below`` and the end of ``path`` is marked as no part of the article."""
-    return any(word in ASIDE for word in re.split(r"[/.]", path[len(below) :]))
+    """Whether a container between ``below`` and the end of ``path`` is marked as no part of the article.
+
+    A name counts as a whole: "ad-slot" marks an advert, "share-price" marks nothing.
+    """
+    return any(map(_marked, re.split(r"[/.]", path[len(below) :])))
+
+
+def token_of(block: Block) -> int:
+    """A number for the text of a block and its place in the page, never 0."""
+    return xxhash.xxh64_intdigest(f"{block.path}\n{block.text}") - (1 << 63) or 1
 
 
 def main_path(blocks: list[Block]) -> str:
@@ -106,43 +135,73 @@ def main_path(blocks: list[Block]) -> str:
     return min(enough, key=lambda p: (p.count("/") * (1 if articles else -1), -sizes[p], p), default="")
 
 
-def main_text(page: str | None, path: str | None) -> str:
-    """The blocks inside the first containers called ``path``, or inside the page's own main one if it lacks that."""
+def main_text(page: str | None, path: str | None, repeated: Collection[int] = ()) -> str:
+    """The blocks inside the first containers called ``path``, or inside the page's own main one if it lacks that.
+
+    Leaves out blocks whose number is in ``repeated``.
+    """
     blocks, opened = read_page(page)
     if not path or path not in opened:
         path = main_path(blocks)
     inside = (b for b in blocks if (b.path + "/").startswith(path + "/") and not is_aside(b.path, path))
-    return "\n".join(b.text for b in inside)
+    return "\n".join(b.text for b in inside if token_of(b) not in repeated)
 
 
-def deduce_templates(pages: DataFrame) -> DataFrame:
-    """(host, path): the container that holds the main text on the pages of each host.
-
-    A path's occurrence vector says how often it opens on each page of the
-    host. Paths with one vector form a class. Vectors are compared by the sum
-    of a hash of each page and count, so no task ever sees a whole host. The
-    class that holds the main container of the most pages is the frame of the
-    template, so that a few odd pages do not decide for their host. Of the
-    frame's slots, the one that is the main container most often is taken.
+def page_tokens(pages: DataFrame) -> DataFrame:
+    """The occurrence vector of every token of each host, summed up in one row.
+
+    A token is a container's path (``text`` is 0) or a text at its path.
+    ``vector`` is a sum of hashes over the pages that have it and how often,
+    so no task sees a whole host. Pages of one text count as one page.
     """
 
     def parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for host, page_id, page in zip(frame["host"], frame["page_id"], frame["html"], strict=True):
+            for host, page in zip(frame["host"], frame["html"], strict=True):
                 blocks, opened = read_page(page)
                 best = main_path(blocks)
-                chars = sum(len(b.text) for b in blocks if (b.path + "/").startswith(best + "/"))
-                rows += [(host, path, page_id, times, chars * (path == best)) for path, times in opened.items()]
-            yield pd.DataFrame(rows, columns=["host", "path", "page_id", "times", "chars"])
+                own = [b for b in blocks if not is_aside(b.path)]
+                chars = sum(len(b.text) for b in own if (b.path + "/").startswith(best + "/"))
+                number = xxhash.xxh64_intdigest("\n".join(b.text for b in own)) - (1 << 63)
+                rows += [(host, path, 0, number, times, chars * (path == best)) for path, times in opened.items()]
+                rows += [(host, b.path, token_of(b), number, times, 0) for b, times in Counter(own).items()]
+            yield pd.DataFrame(rows, columns=["host", "path", "text", "page", "times", "chars"])
+
+    found = pages.select("host", "html").mapInPandas(parts, PARTS)
+    once = found.groupBy("host", "path", "text", "page").agg(F.max("times").alias("times"), F.max("chars").alias("chars"))
+    vector = F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).alias("vector")
+    return once.groupBy("host", "path", "text").agg(
+        vector, F.count("*").alias("pages"), F.max("times").alias("times"), F.sum("chars").alias("chars"), F.count_if(F.col("chars") > 0).alias("mains")
+    )
 
-    found = pages.select("host", F.coalesce("page_id", F.lit(-1)).alias("page_id"), "html").mapInPandas(parts, PARTS)
-    vector = F.sum(F.xxhash64("page_id", "times").cast("decimal(38,0)")).alias("vector")
-    paths = found.groupBy("host", "path").agg(vector, F.count("*").alias("pages"), F.max("times").alias("times"), F.sum("chars").alias("chars"), F.count_if(F.col("chars") > 0).alias("mains"))
+
+def deduce_templates(pages: DataFrame) -> DataFrame:
+    """(host, path, repeated): where the main text of each host's pages is, and the texts that its template puts there.
+
+    Containers with one occurrence vector form a class. The class that holds
+    the main container of the most pages is the frame of the template, so that
+    a few odd pages do not decide for their host. Of the frame's slots, the one
+    that is the main container most often is taken.
+
+    Texts nest in that slot if they stand inside it. They can only occur on
+    pages that have the slot, so their number of pages tells how far their
+    vectors agree with its own. Texts on nearly all of these pages are part of
+    the template. They are no more than fit on a page or two. A host with fewer
+    than ``REPEATED_PAGES`` different pages has no such texts.
+    """
+    tokens = stored(page_tokens(pages), "page-tokens")
+    paths = tokens.where("text = 0")
     members = Window.partitionBy("host", "vector")
     classed = paths.withColumns({"members": F.count("*").over(members), "held": F.sum("mains").over(members)})
     frame = Window.partitionBy("host").orderBy(F.desc("held"), (F.col("times") == 1).desc(), F.desc("pages"), F.desc("members"), F.desc("mains"), F.desc("chars"), "path")
-    return classed.withColumn("place", F.row_number().over(frame)).where("place = 1 AND chars > 0").select("host", "path")
+    slots = classed.withColumn("place", F.row_number().over(frame)).where("place = 1 AND chars > 0")
+    slots = stored(slots.select("host", F.col("path").alias("slot"), F.col("pages").alias("slot_pages")), "slots")
+    texts = tokens.where((F.col("text") != 0) & (F.col("pages") >= REPEATED_PAGES)).select("host", "path", "text", "pages")
+    nested = F.startswith(F.concat("path", F.lit("/")), F.concat("slot", F.lit("/")))
+    repeated = left_join(texts, slots, "host").where(nested & (F.col("pages") >= REPEATED_SHARE * F.col("slot_pages")))
+    listed = repeated.groupBy("host").agg(F.collect_set("text").alias("repeated"))
+    return slots.join(listed.hint("shuffle_merge"), "host", "left").select("host", F.col("slot").alias("path"), "repeated")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -150,18 +209,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Reads ``page_id``, ``url`` and ``html``; other columns are dropped. Null
     html is an empty page. Pages without a host in their url share a template,
-    and so do repeated rows. A page that lacks its host's main container is
-    judged by itself.
+    and repeated rows count once for it. A page that lacks its host's main
+    container is judged by itself.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1), F.lit("")))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    joined = hosted.join(sized(stored(deduce_templates(hosted), "templates")), "host", "left")
+    joined = left_join(hosted, stored(deduce_templates(hosted), "templates"), "host")
 
-    def texts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for page, path in batches:
-            yield pd.Series([main_text(*row) for row in zip(page, path, strict=True)], dtype=object)
+    def texts(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for page, path, repeated in batches:
+            known = (() if r is None else frozenset(r.tolist()) for r in repeated)
+            yield pd.Series([main_text(*row) for row in zip(page, path, known, strict=True)], dtype=object)
 
-    return joined.select("page_id", "url", F.pandas_udf(texts, "string")("html", "path").alias("text"))
+    return joined.select("page_id", "url", F.pandas_udf(texts, "string")("html", "path", "repeated").alias("text"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
