@@ -40,6 +40,22 @@ def test_notices_are_found_with_small_changes(spark):
     assert found[3] == ("", "", 0.0)
 
 
+def test_the_closest_notice_counts(spark):
+    texts = {
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "Licensed under the GNU General Public License, either version 3": "gpl-3",
+        "Licensed under the GNU General Public License, version 2. Licensed under the GNU General Public License, version 3.": "gpl-2,gpl-3",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+        "SPDX-License-Identifier: EPL-2.0": "",
+        "Permission is granted to any person to use the general public library": "",
+    }
+    rows = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["labels"] for r in sorted(rows)] == list(texts.values())
+    assert all(r["base_labels"] == "" for r in rows)
+
+
 def test_odd_rows_keep_a_row_each(odd_docs, no_docs):
     found = sorted((r["doc_id"] or 0, r["n_words"]) for r in find_licenses(odd_docs).collect())
     assert found == [(0, 5), (1, 15), (1, 15), (2, 0), (3, 0), (4, 0), (5, 15), (6, 1), (7, 30_000)]
