@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from courtside.llm.components import connected_components
 from courtside.llm.scratch import stored
 from courtside.llm.token_files import text_batches
+from courtside.operators.joins import left_join
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
@@ -97,7 +98,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     groups = connected_components(close_pairs(distinct.where("doc_id IS NOT NULL"), max_bits))
     joined = distinct.join(groups, distinct["doc_id"] == groups["node"], "left")
     classes = joined.select("bits", F.coalesce("root", "doc_id").alias("component_id"))
-    return prints.join(classes, "bits").select("doc_id", "bits", "component_id")
+    return left_join(prints, stored(classes, "classes"), "bits").select("doc_id", "bits", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
