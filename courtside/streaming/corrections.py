@@ -1,15 +1,17 @@
 """Per-player averages kept right while games stream in and later deliveries correct them.
 
-The stream keeps one state per game: the number of its latest delivery and what
-that delivery adds to each player's totals. When a later delivery brings the
-game again, its earlier totals are taken back. What leaves the state are signed
-changes, which are added to the stored totals of the players they touch.
+The stream knows of each game the number of its latest delivery and what that
+delivery adds to each player's totals. When a later delivery brings the game
+again, its earlier totals are taken back. One state holds the games of a short
+range of ids, so that Python is called once for many games. What leaves the
+state are signed changes, which are added to the stored totals of the players
+they touch.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
+from io import BytesIO
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -23,6 +25,9 @@ from courtside.plans.schema import STATUS_VALUES
 
 #: How many values a sum is made of is kept too: a sum of none is NULL.
 TOTALS = ("rows", "games", "points", "made_values", "made", "attempted_values", "attempted")
+ROW = ["game", "delivery", "player"]
+#: Games whose ids differ in no more than so many low bits share a state.
+RANGE_BITS = 10
 CHANGES = "player string, " + ", ".join(f"{c} long" for c in TOTALS)
 STORED = f"{CHANGES}, whole boolean, batch long"
 #: So many batches after each other hold only the players they touch; then one holds all.
@@ -30,13 +35,16 @@ BATCHES_PER_COPY = 50
 
 
 def delivered_rows(boxscore: DataFrame) -> DataFrame:
-    """(game_id, delivery, player, then what a row adds to ``TOTALS``) for every row of ``boxscore``.
+    """(games_range, game, delivery, player, then what a row adds to ``TOTALS``) for every row of ``boxscore``.
 
-    Rows of players who did not play add nothing. They stay, because their
-    delivery still replaces earlier ones of the game.
+    ``games_range`` numbers a range of game ids and ``game`` the place in it. Rows of
+    players who did not play add nothing. They stay, because their delivery
+    still replaces earlier ones of the game.
     """
     played = F.coalesce(~F.col("MP").isin(*STATUS_VALUES), F.lit(False))
-    columns = [F.col("game_id").try_cast("bigint").alias("game_id"), F.col("delivery").cast("long").alias("delivery"), F.col("playerName").alias("player")]
+    game_id = F.col("game_id").try_cast("bigint")
+    place = F.coalesce(game_id.bitwiseAND(F.lit((1 << RANGE_BITS) - 1)), F.lit(0))
+    columns = [F.shiftright(game_id, RANGE_BITS).alias("games_range"), place.alias("game"), F.col("delivery").cast("long").alias("delivery"), F.col("playerName").alias("player")]
     adds = [F.lit(1)]
     for stat in ("PTS", "FG3", "FG3A"):
         value = lenient_cast(boxscore, stat, "int")
@@ -44,24 +52,26 @@ def delivered_rows(boxscore: DataFrame) -> DataFrame:
     return boxscore.select(*columns, *[F.when(played, a).otherwise(0).cast("long").alias(n) for a, n in zip(adds, TOTALS, strict=True)])
 
 
-def correct_game(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take one game's new rows into its state and give the changes to the players' totals.
+def _packed(rows: pd.DataFrame) -> bytes:
+    packed = BytesIO()
+    rows.to_feather(packed, compression="zstd")
+    return packed.getvalue()
+
+
+def correct_games(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take the new rows of a range of games into its state and give the changes to the players' totals.
 
     Rows of an earlier delivery than the latest known one are too late to count.
     """
-    latest, kept = state.get if state.exists else (None, "[]")
-    old = {player: pd.Series(sums, TOTALS) for player, sums in json.loads(kept)}
-    rows = pd.concat(list(frames))
-    newest = int(rows["delivery"].max())
-    if latest is not None and newest < latest:
-        return
-    sums = rows[rows["delivery"] == newest].groupby("player", dropna=False)[list(TOTALS)].sum()
-    new = {None if pd.isna(player) else player: row for player, row in sums.iterrows()}
-    if newest == latest:
-        new = {p: new.get(p, 0) + old.get(p, 0) for p in old | new}
-    state.update((newest, json.dumps([(p, [int(v) for v in row]) for p, row in new.items()])))
-    changes = {p: new.get(p, 0) - old.get(p, 0) for p in old | new}
-    yield pd.DataFrame([(p, *row) for p, row in changes.items() if (row != 0).any()], columns=["player", *TOTALS])
+    rows = pd.concat(list(frames))[[*ROW, *TOTALS]]
+    old = pd.read_feather(BytesIO(state.get[0])) if state.exists else rows[:0]
+    known = pd.concat([old, rows])
+    latest = known[known["delivery"] == known.groupby("game")["delivery"].transform("max")]
+    new = latest.groupby(ROW, dropna=False, as_index=False, sort=False)[list(TOTALS)].sum()
+    state.update((_packed(new),))
+    taken_back = old.assign(**{c: -old[c] for c in TOTALS})
+    changes = pd.concat([new, taken_back]).groupby("player", dropna=False, as_index=False, sort=False)[list(TOTALS)].sum()
+    yield changes[(changes[list(TOTALS)] != 0).any(axis=1)]
 
 
 def current_totals(spark: SparkSession, totals_dir: str, before: int | None = None) -> DataFrame:
@@ -83,7 +93,8 @@ def add_changes(changes: DataFrame, batch_id: int, totals_dir: str) -> None:
     """Store the new totals of the players in ``changes``; a batch that runs again stores the same ones again."""
     spark = changes.sparkSession
     sums = [F.sum(c).alias(c) for c in TOTALS]
-    new = changes.groupBy("player").agg(*sums)
+    # Stored, because what follows reads it twice and would else run the state again.
+    new = changes.groupBy("player").agg(*sums).persist()
     before = current_totals(spark, totals_dir, batch_id)
     whole = batch_id % BATCHES_PER_COPY == 0
     if not whole:
@@ -91,6 +102,7 @@ def add_changes(changes: DataFrame, batch_id: int, totals_dir: str) -> None:
         before = before.join(touched, F.col("player").eqNullSafe(F.col("_player")), "left_semi")
     totals = before.union(new).groupBy("player").agg(*sums)
     totals.withColumn("whole", F.lit(whole)).write.mode("overwrite").parquet(f"{totals_dir.rstrip('/')}/batch={batch_id}")
+    new.unpersist()
 
 
 def stream_game_corrections(stream: DataFrame, totals_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -100,8 +112,8 @@ def stream_game_corrections(stream: DataFrame, totals_dir: str, checkpoint: str,
     however spread over batches they arrive. Rows without a readable
     ``game_id`` are corrected together.
     """
-    games = delivered_rows(stream).groupBy("game_id")
-    changes = games.applyInPandasWithState(correct_game, CHANGES, "latest long, players string", "update", GroupStateTimeout.NoTimeout)
+    games = delivered_rows(stream).groupBy("games_range")
+    changes = games.applyInPandasWithState(correct_games, CHANGES, "rows binary", "update", GroupStateTimeout.NoTimeout)
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(lambda batch, batch_id: add_changes(batch, batch_id, totals_dir))
     if available_now:

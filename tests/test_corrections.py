@@ -49,3 +49,10 @@ def test_result_is_that_of_the_latest_deliveries(spark, tmp_path, monkeypatch, p
         corrections.add_changes(changes, 9, totals)
     games = {r["player"]: r["games"] for r in corrections.current_totals(spark, totals).collect()}
     assert games["A"] == {r["player"]: r["games"] for r in expected}.get("A", 0) + 1
+
+
+def test_python_runs_once_for_many_games(spark):
+    rows = spark.range(5000).selectExpr("id game_id", *[f"'1' {c}" for c in BOXSCORE_COLUMNS[1:]], "1 delivery")
+    placed = corrections.delivered_rows(rows).select("games_range", "game")
+    assert placed.distinct().count() == 5000
+    assert placed.select("games_range").distinct().count() < 10
