@@ -67,28 +67,42 @@ def play_scoring_runs(play_data: DataFrame) -> DataFrame:
     A run goes on from event to event, across periods too, while the side's
     score does not fall and the other side's does not change. Of runs with as
     many points the earliest counts. A game without a run has 0 points and no
-    side. Windows hold one game each.
+    side. Events are shuffled and sorted once, as numbers; each then knows the
+    place and score at which the runs up to it began.
     """
-    order = Window.partitionBy("game_id").orderBy("moment")
-    events = from_the_start(play_data).select("game_id", "moment", F.row_number().over(order).alias("place"), F.lag("moment").over(order).alias("last"))
-    stretches = None
-    for side, other in (("home", "away"), ("away", "home")):
-        ends = (F.col(f"moment.{other}") != F.col(f"last.{other}")) | (F.col(f"moment.{side}") < F.col(f"last.{side}"))
-        stretch = F.sum(F.when(ends, 1).otherwise(0)).over(order).alias("stretch")
-        own = events.select("game_id", "moment", "place", F.lit(side).alias("side"), F.col(f"moment.{side}").alias("score"), stretch)
-        stretches = own if stretches is None else stretches.union(own)
-    runs = stretches.groupBy("game_id", "side", "stretch").agg(
-        (F.max("score") - F.min("score")).alias("points"), F.min("place").alias("place"), F.min("moment").alias("first"), F.max("moment").alias("end")
-    )
-    best = runs.groupBy("game_id").agg(F.max(F.struct("points", (-F.col("place")).alias("early"), "side", "first", "end")).alias("run"))
-    scores = {"away_before": "first.away", "home_before": "first.home", "away_after": "end.away", "home_after": "end.home"}
-    found = F.col("run.points") > 0
-    return best.select(
+    played = -seconds_left()
+    # Events without a readable clock become further starts at 0-0, ahead of all others.
+    fields = {"period": F.col("period"), "total": F.col("awayScore") + F.col("homeScore")}
+    scores = {"away": F.col("awayScore"), "home": F.col("homeScore")}
+    events = play_data.select(
         "game_id",
-        F.when(found, F.col("run.side")).alias("side"),
-        "run.points",
-        *[F.when(found, F.col(f"run.{field}")).alias(name) for name, field in scores.items()],
+        played.alias("played"),
+        *[F.when(played.isNotNull(), c).alias(n) for n, c in fields.items()],
+        *[F.when(played.isNotNull(), c).otherwise(0).alias(n) for n, c in scores.items()],
     )
+    order = Window.partitionBy("game_id").orderBy("period", "played", "total", "away")
+    last = [F.lag(side, 1, 0).over(order).alias(f"last_{side}") for side in scores]
+    placed = events.select("*", *last, F.row_number().over(order).alias("place"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    began = {}
+    for side, other in (("home", "away"), ("away", "home")):
+        ends = (F.col(other) != F.col(f"last_{other}")) | (F.col(side) < F.col(f"last_{side}"))
+        for c in ("place", *scores):
+            began[f"{side}_run_{c}"] = F.coalesce(F.last(F.when(ends, F.col(c)), ignorenulls=True).over(so_far), F.lit(0))
+    runs = [
+        F.struct(
+            (F.col(side) - F.col(f"{side}_run_{side}")).alias("points"),
+            (-F.col(f"{side}_run_place")).alias("early"),
+            F.lit(side).alias("side"),
+            *[F.col(f"{side}_run_{s}").alias(f"{s}_before") for s in scores],
+            *[F.col(s).alias(f"{s}_after") for s in scores],
+        )
+        for side in scores
+    ]
+    best = placed.select("game_id", *scores, *[c.alias(n) for n, c in began.items()]).groupBy("game_id").agg(F.max(F.greatest(*runs)).alias("run"))
+    found = F.col("run.points") > 0
+    ends = [f"{side}_{when}" for when in ("before", "after") for side in scores]
+    return best.select("game_id", F.when(found, F.col("run.side")).alias("side"), "run.points", *[F.when(found, F.col(f"run.{c}")).alias(c) for c in ends])
 
 
 def win_chance_by_lead(play_data: DataFrame, games: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from courtside.plans import fact, form, game_flow, linking, metrics, plays, seasons
 from courtside.plans.schema import BOXSCORE_COLUMNS
+from tests.conftest import plan_text
 
 BIG = 3_000_000_000
 GAMES = [
@@ -125,6 +126,11 @@ def test_longest_run(spark, play_data):
     assert rows(game_flow.play_scoring_runs(more))[1] == (3, "home", 7, 4, 5, 4, 12)
 
 
+def test_runs_need_one_sort_of_the_events(play_data):
+    plan = plan_text(game_flow.play_scoring_runs(play_data), "simple")
+    assert plan.count("Exchange hashpartitioning") == plan.count(" Sort [") == 1
+
+
 def test_lead_at_every_minute(play_data, games):
     found = {(r[0], r[1]): r[2:] for r in rows(game_flow.win_chance_by_lead(play_data.where("awayScore != 30"), games))}
     leads = {m: lead for m, lead in found if found[m, lead] == (1, 1, 1.0)}
