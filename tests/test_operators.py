@@ -8,6 +8,7 @@ from courtside.operators import (
     select_columns,
     top_k,
 )
+from courtside.operators.dedupe import drop_repeats, split_repeats
 from pyspark.sql import functions as F
 
 
@@ -54,3 +55,12 @@ def test_cast_columns_truncates_fractional_numbers(spark):
     df = spark.createDataFrame([(1e7,), (0.0001,), (-2.9,), (float("nan"),), (1e12,), (None,)], "x double")
     out = [r.x for r in cast_columns(df, {"x": "int"}).collect()]
     assert out == [10_000_000, 0, -2, None, None, None]
+
+
+def test_only_repeated_rows_are_compared_whole(spark):
+    rows = [(i, f"team {i}", None) for i in range(50)] + [(1, None, "x"), (1, "x", None), (1, None, "x"), (7, "team 7", None), (7, "team 7", None)]
+    df = spark.createDataFrame(rows, "game_id long, team string, notes string")
+    once, others = split_repeats(df)
+    assert (once.count(), others.count()) == (50, 5)
+    for limit in (1 << 20, 0):
+        assert sorted(map(repr, drop_repeats(df, limit).collect())) == sorted(map(repr, df.distinct().collect()))
