@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.operators.dedupe import row_hash
 from courtside.operators.joins import sized
-from courtside.operators.materialize import materialize
+from courtside.operators.materialize import materialize, scratch_folder
 from courtside.plans.schema import LAKE_TABLES
 from courtside.sources.lake import parquet_scan
 
@@ -35,19 +36,13 @@ def _range(df: DataFrame, level: int) -> Column:
     return F.substring(F.col(f"`{key}`").cast("string"), 1, TEXT_LEVELS[level])
 
 
-def _row_hash(df: DataFrame) -> Column:
-    """A hash of all columns that also tells where the nulls are."""
-    columns = [F.col(f"`{c}`") for c in df.columns]
-    return F.xxhash64(*columns, *[c.isNull() for c in columns])
-
-
 def range_tree(df: DataFrame) -> DataFrame:
     """(range0, range1, range2, rows, low_bits, high_bits): the narrowest ranges of ``df`` and those around them.
 
     One pass with partial aggregation. The result can be kept with a load, so
     that a later comparison need not read the load again.
     """
-    hashed = df.select(*[F.coalesce(_range(df, i), F.lit("\0")).alias(f"range{i}") for i in range(3)], _row_hash(df).alias("hash"))
+    hashed = df.select(*[F.coalesce(_range(df, i), F.lit("\0")).alias(f"range{i}") for i in range(3)], row_hash(df).alias("hash"))
     # Sums of halves cannot overflow before a range has two billion rows.
     halves = F.sum(F.col("hash").bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned("hash", 32))
     return hashed.groupBy("range0", "range1", "range2").agg(F.count(F.lit(1)).alias("rows"), *[h.alias(n) for h, n in zip(halves, SUMS[1:], strict=True)])
@@ -104,7 +99,10 @@ def compare_monthly_loads(
     found = []
     for table in tables:
         before, after = (parquet_scan(spark, root, table) for root in (before_root, after_root))
-        counted = materialize(counted_rows(before, after))
+        # As Parquet, which takes a small part of the room that a checkpoint of such wide rows does.
+        stored = scratch_folder(spark, f"counted-{table}")
+        counted_rows(before, after).write.parquet(stored)
+        counted = spark.read.parquet(stored)
         more = F.col("_after") - F.col("_before")
         changed = counted.where(more != 0).withColumns(
             {"change": F.when(more > 0, "added").otherwise("removed"), "_copy": F.explode(F.sequence(F.lit(1), F.abs(more)))}
