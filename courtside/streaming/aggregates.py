@@ -22,6 +22,10 @@ from courtside.plans import metrics
 from courtside.plans.dimension import clean_players
 from courtside.plans.fact import clean_boxscore
 
+#: The players' state is spread over so many tasks at most. Each task reports to the driver on every
+#: state partition, so the reports grow with the square of their number; the state is small, a row per player.
+STATE_PARTITIONS = 64
+
 
 def stream_player_metric(
     stream: DataFrame,
@@ -33,7 +37,8 @@ def stream_player_metric(
 ) -> StreamingQuery:
     """Maintain ``totals`` per player over the streamed rows and write ``finish`` of them.
 
-    The state holds these totals and no others.
+    The state holds these totals and no others. It has as many partitions as the
+    session's shuffles, but no more than ``STATE_PARTITIONS``.
     """
     per_player = clean_boxscore(stream).groupBy("player").agg(*totals)
 
@@ -47,7 +52,14 @@ def stream_player_metric(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # A stream keeps the setting that its session has when it starts.
+    conf = stream.sparkSession.conf
+    partitions = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", min(int(partitions), STATE_PARTITIONS))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def stream_avg_points_per_game(

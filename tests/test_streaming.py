@@ -13,6 +13,7 @@ from courtside.streaming import (
     stream_clean_boxscore,
     stream_ingest_boxscore,
     stream_player_boxstats,
+    stream_three_point_accuracy,
 )
 from tests.conftest import normalised
 
@@ -104,6 +105,23 @@ def test_metric_streams_count_each_row_and_player_once(spark, tables, tmp_path):
     assert normalised(spark.read.parquet(dur_out).collect()) == normalised(expected.collect())
 
 
+def test_metric_stream_bounds_its_state_partitions(spark, tables, tmp_path):
+    box, _ = tables
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    drop_files(box, src, [0, 1, 2, 3])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        query = stream_three_point_accuracy(read_boxscore_stream(spark, src, "parquet", box.schema), out, ckpt)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+        run_until_caught_up(query)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 64
+    expected = metrics.three_point_accuracy(fact.clean_boxscore(box))
+    assert normalised(spark.read.parquet(out).collect()) == normalised(expected.collect())
+
+
 def test_ingest_stream_stops_on_a_ragged_row(spark, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
